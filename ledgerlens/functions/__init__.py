@@ -6,6 +6,7 @@ from ledgerlens.functions.calendar import (
     fiscal_year_bounds,
     month_start,
     sunday_week,
+    utc_date,
     week_start,
 )
 from ledgerlens.functions.money import safe_ratio, to_millions, usd_to_inr
@@ -22,5 +23,6 @@ __all__ = [
     "sunday_week",
     "to_millions",
     "usd_to_inr",
+    "utc_date",
     "week_start",
 ]

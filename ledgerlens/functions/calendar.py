@@ -68,3 +68,8 @@ def week_start(date: Column | str) -> Column:
 def month_start(date: Column | str) -> Column:
     """First day of the date's month."""
     return F.trunc(_col(date), "month")
+
+
+def utc_date(ts: Column | str) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / F.lit(86400)).cast("int"))
