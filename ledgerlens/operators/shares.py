@@ -8,6 +8,7 @@ while the one-row aggregate is combined map-side and broadcast (its size is one
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,10 +48,22 @@ def share_of_total(
     else:
         tot = df.agg(_value_agg(value).alias(total))
         grouped = attach_grand_total(grouped, tot)
-    ratio = F.try_divide(F.lit(scale) * F.col(out).cast("double"), F.col(total).cast("double"))
-    if digits is not None:
-        ratio = F.round(ratio, digits)
-    return grouped.withColumn(pct, ratio)
+    return grouped.withColumn(pct, ratio_column(F.col(out), F.col(total), scale, digits))
+
+
+def ratio_column(numerator: Column, denominator: Column, scale: float = 1.0, digits: int | None = None) -> Column:
+    """``scale * numerator / denominator`` as a double, NULL for a zero denominator.
+
+    With ``digits`` the ratio is rounded half-up in exact decimal arithmetic first, so a
+    value such as 12.345 rounds to 12.35 regardless of its binary representation.
+    """
+    if digits is None:
+        return F.try_divide(F.lit(scale) * numerator.cast("double"), denominator.cast("double"))
+    exact = F.try_divide(
+        numerator.cast("decimal(24,4)") * F.lit(Decimal(str(scale))),
+        F.nullif(denominator.cast("decimal(24,4)"), F.lit(Decimal("0"))),
+    )
+    return F.round(exact, digits).cast("double")
 
 
 def conditional_share(

@@ -8,14 +8,13 @@ grand total attach a one-row aggregate instead of an empty ``OVER ()`` window.
 from __future__ import annotations
 
 import datetime as dt
-from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.calendar import month_start
 from ledgerlens.operators.ranking import group_extremes, top_n
-from ledgerlens.operators.shares import attach_grand_total, conditional_share
+from ledgerlens.operators.shares import attach_grand_total, conditional_share, ratio_column
 from ledgerlens.operators.temporal import first_crossing, period_growth, time_to_nth
 from ledgerlens.sources.tables import load
 
@@ -31,10 +30,7 @@ def top_city_share(card: DataFrame, n: int = 20) -> DataFrame:
     shares = attach_grand_total(per_city, total).select(
         "city",
         F.col("spend").cast(SPEND).alias("spend"),
-        F.round(
-            F.try_divide(F.col("spend").cast("decimal(20,2)") * F.lit(Decimal("100")), F.col("_total").cast("decimal(20,2)")),
-            2,
-        ).cast("double").alias("pct_of_total"),
+        ratio_column(F.col("spend"), F.col("_total"), 100.0, 2).alias("pct_of_total"),
     )
     return top_n(shares, [F.col("spend").desc_nulls_last(), F.col("city").asc()], n)
 
@@ -242,7 +238,8 @@ TOP_CITY_SHARE_SQL = """
 WITH c AS (SELECT city, SUM(amount) AS spend FROM card_spend GROUP BY city),
 t AS (SELECT SUM(amount) AS total FROM card_spend)
 SELECT city, CAST(spend AS DECIMAL(22,2)) AS spend,
-       CAST(ROUND(100.0 * CAST(spend AS DOUBLE) / CAST(total AS DOUBLE), 2) AS DOUBLE) AS pct_of_total
+       CAST(sign(spend) * ((2 * 10000 * abs(CAST(spend * 100 AS HUGEINT)) + CAST(total * 100 AS HUGEINT))
+            // (2 * CAST(total * 100 AS HUGEINT))) AS DOUBLE) / 100.0 AS pct_of_total
 FROM c, t
 ORDER BY spend DESC NULLS LAST, city
 LIMIT 20

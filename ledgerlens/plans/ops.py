@@ -284,7 +284,8 @@ WINDOW w AS (ORDER BY ds ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
 
 LANGUAGE_SHARE_SQL = """
 SELECT language, COUNT(*) AS cnt, (SELECT COUNT(*) FROM job_reviews) AS total,
-       ROUND(100.0 * COUNT(*) / (SELECT COUNT(*) FROM job_reviews), 2) AS pct
+       CAST((2 * 10000 * COUNT(*) + (SELECT COUNT(*) FROM job_reviews)) // (2 * (SELECT COUNT(*) FROM job_reviews))
+            AS DOUBLE) / 100.0 AS pct
 FROM job_reviews GROUP BY language
 """
 
