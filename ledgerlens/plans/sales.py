@@ -35,8 +35,14 @@ DEFAULT_CUSTOMER = 90010001
 DEFAULT_FISCAL_YEAR = 2021
 GRAIN = ["date", "product_code", "customer_code"]
 
-_ONE = F.lit(Decimal("1"))
-_MILLIONTH = F.lit(Decimal("0.000001"))
+
+
+def _one():
+    return F.lit(Decimal("1"))
+
+
+def _millionth():
+    return F.lit(Decimal("0.000001"))
 
 
 # ---------------------------------------------------------------- building blocks
@@ -98,26 +104,26 @@ def net_sales_lines(
     post_sel = in_fiscal_year(post, year).select(*GRAIN, "discounts_pct", "other_deductions_pct")
     lines = lines.join(post_sel, GRAIN)
     gt = gross_total().cast("decimal(23,2)")
-    net_invoice = gt * (_ONE - F.col("pre_invoice_discount_pct"))
+    net_invoice = gt * (_one() - F.col("pre_invoice_discount_pct"))
     post_pct = F.col("discounts_pct") + F.col("other_deductions_pct")
     return lines.withColumns(
         {
             "gross_price_total": gt,
             "net_invoice_sales": net_invoice,
             "post_invoice_discount_pct": post_pct,
-            "net_sales": net_invoice * (_ONE - post_pct),
+            "net_sales": net_invoice * (_one() - post_pct),
         }
     )
 
 
 def millions_rounded_first(total_col: str):
     """round(sum, 2) / 1e6, exact, as decimal(38,8)."""
-    return (F.round(F.col(total_col), 2).cast("decimal(30,2)") * _MILLIONTH).cast("decimal(38,8)")
+    return (F.round(F.col(total_col), 2).cast("decimal(30,2)") * _millionth()).cast("decimal(38,8)")
 
 
 def millions_scaled_first(total_col: str):
     """round(sum / 1e6, 2), exact, as decimal(38,2)."""
-    return F.round(F.col(total_col).cast("decimal(31,10)") * _MILLIONTH, 2).cast("decimal(38,2)")
+    return F.round(F.col(total_col).cast("decimal(31,10)") * _millionth(), 2).cast("decimal(38,2)")
 
 
 # ---------------------------------------------------------------- reports
@@ -267,7 +273,7 @@ def net_invoice(
         "date", "fiscal_year", "customer_code", "market", "product_code", "product", "variant", "sold_quantity",
         gt.cast("decimal(38,2)").alias("gross_price_total"),
         "pre_invoice_discount_pct",
-        (gt * (_ONE - F.col("pre_invoice_discount_pct"))).cast("decimal(38,6)").alias("net_invoice_sales"),
+        (gt * (_one() - F.col("pre_invoice_discount_pct"))).cast("decimal(38,6)").alias("net_invoice_sales"),
     )
 
 

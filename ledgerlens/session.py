@@ -8,6 +8,7 @@ temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -60,9 +61,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or target
 
 
-def job_dir(spark: SparkSession, job: str) -> str:
-    """Stable output folder of a named job under the shared folder."""
-    return f"{shared_dir(spark)}/ledgerlens/{job}"
+def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
+    """Stable output folder of a named job under the shared folder.
+
+    With ``source`` (the input location) the folder is keyed by it, so reruns over the
+    same input reuse one table and different inputs never merge into each other.
+    """
+    root = f"{shared_dir(spark)}/ledgerlens/{job}"
+    if source is None:
+        return root
+    key = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{root}/{key}"
 
 
 def fresh_dir(spark: SparkSession, job: str) -> str:
