@@ -14,7 +14,7 @@ def covers_all(pairs: DataFrame, entity: str, item: str, universe: DataFrame, co
     Pairs are de-duplicated and restricted to universe items, counted per entity (combined
     map-side) and compared with the one-row count of the universe.
     """
-    items = universe.select(item).distinct()
+    items = universe.select(item).filter(F.col(item).isNotNull()).distinct()
     per_entity = (
         pairs.select(entity, item)
         .distinct()
