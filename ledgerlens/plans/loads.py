@@ -239,7 +239,16 @@ def load_card_spend(spark: SparkSession, card: DataFrame, target: str, quarantin
         kept = stored.join(touched, "month", "left_semi").join(ids, "txn_id", "left_anti")
         merged = kept.select(*CARD_COLUMNS, "month").unionByName(incoming.select(*CARD_COLUMNS, "month"))
         ensure_checkpoint_dir(spark)
-        overwrite_partitions(merged.checkpoint(eager=True), target, ["month"])
+        merged = merged.checkpoint(eager=True)
+        # A month whose only transactions moved to another month would keep its stale
+        # rows under a partition-wise overwrite; that rare case rewrites the whole table.
+        emptied = touched.join(merged.select("month").distinct(), "month", "left_anti").limit(1).count()
+        if emptied:
+            rest = stored.join(touched, "month", "left_anti")
+            whole = rest.select(*CARD_COLUMNS, "month").unionByName(merged).checkpoint(eager=True)
+            overwrite_table(whole, target, ["month"])
+        else:
+            overwrite_partitions(merged, target, ["month"])
     classified.unpersist()
     return read_table(spark, target, _CARD_SCHEMA, [*CARD_COLUMNS, "month"])
 
