@@ -178,8 +178,7 @@ def market_badge(
     """'Gold' for markets whose quantity sold in the fiscal year exceeds ``threshold``,
     else 'Silver' (also when nothing sold). An empty market name means ``default_market``."""
     wanted = sorted({m if m != "" else default_market for m in markets})
-    spark = sales.sparkSession
-    requested = spark.createDataFrame([(m,) for m in wanted], "market string")
+    requested = sales.sparkSession.range(1).select(F.explode(F.array(*[F.lit(m) for m in wanted])).alias("market"))
     cust = customers.filter(F.col("market").isin(wanted)).select("customer_code", "market")
     totals = (
         in_fiscal_year(sales, year)

@@ -182,6 +182,19 @@ def reason_by_brand(responses: DataFrame, brands: Sequence[str] = BRANDS, brand:
     return matched.select("reason", "brand", F.coalesce("_n", F.lit(0)).cast("long").alias("cnt"), "reason_total")
 
 
+def _column_values(responses: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(column_name, value as text) for every response and column."""
+    return responses.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])
+        ).alias("_cv")
+    ).select("_cv.column_name", "_cv.value")
+
+
+def _every_column(responses: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return responses.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name"))
+
+
 def cardinality_profile(responses: DataFrame, columns: Sequence[str] = PROFILE_COLUMNS) -> DataFrame:
     """Exact number of distinct non-NULL values per column.
 
@@ -189,15 +202,9 @@ def cardinality_profile(responses: DataFrame, columns: Sequence[str] = PROFILE_C
     combined aggregation, then counted per column; low-cardinality answers collapse in
     each task before the shuffle.
     """
-    pairs = responses.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])
-        ).alias("_cv")
-    ).select("_cv.column_name", "_cv.value")
-    distinct = pairs.filter(F.col("value").isNotNull()).distinct()
+    distinct = _column_values(responses, columns).filter(F.col("value").isNotNull()).distinct()
     counts = distinct.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
-    every = responses.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
-    return every.join(counts, "column_name", "left").select(
+    return _every_column(responses, columns).join(counts, "column_name", "left").select(
         "column_name", F.coalesce("distinct_count", F.lit(0)).cast("long").alias("distinct_count")
     )
 
@@ -205,11 +212,14 @@ def cardinality_profile(responses: DataFrame, columns: Sequence[str] = PROFILE_C
 def cardinality_profile_approx(
     responses: DataFrame, columns: Sequence[str] = PROFILE_COLUMNS, rsd: float = 0.01
 ) -> DataFrame:
-    """Estimated distinct non-NULL values per column with HyperLogLog++ sketches, merged
-    map-side in one aggregation (relative standard deviation ``rsd``)."""
-    est = responses.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in columns])
-    stacked = ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in columns)
-    return est.selectExpr(f"stack({len(columns)}, {stacked}) as (column_name, distinct_est)")
+    """Estimated distinct non-NULL values per column: one HyperLogLog++ sketch per column
+    (relative standard deviation ``rsd``), built map-side and merged per column."""
+    est = _column_values(responses, columns).groupBy("column_name").agg(
+        F.approx_count_distinct("value", rsd).cast("double").alias("distinct_est")
+    )
+    return _every_column(responses, columns).join(est, "column_name", "left").select(
+        "column_name", F.coalesce("distinct_est", F.lit(0.0)).alias("distinct_est")
+    )
 
 
 # ---------------------------------------------------------------- jobs on a folder of tables
