@@ -1,6 +1,6 @@
 """Run a named report as a Spark job.
 
-    spark-submit -m ledgerlens sales_top_markets --data /path/to/tables \
+    python -m ledgerlens sales_top_markets --data /path/to/tables \
         --param year=2021 --param n=5 --output /path/to/result
 
 Parameter values are read as JSON where possible (numbers, lists, null) and as text

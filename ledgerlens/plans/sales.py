@@ -447,6 +447,34 @@ def product_search(products: DataFrame, pattern: str = "%Mouse%", negate: bool =
     return products.filter(cond)
 
 
+def net_waterfall(
+    sales: DataFrame, customers: DataFrame, products: DataFrame, prices: DataFrame, pre: DataFrame, post: DataFrame,
+    year: int | None = None,
+) -> DataFrame:
+    """Gross-to-net waterfall per fiscal year and region: gross sales, pre-invoice
+    deductions, net invoice sales, post-invoice deductions and net sales, exact, so that
+    each step reconciles to the cent; plus net sales as a percentage of gross."""
+    lines = net_sales_lines(sales, customers, products, prices, pre, post, year, customer_cols=("region",), product_cols=())
+    # Sums are narrowed to 30 digits so differences between them keep their full scale.
+    agg = lines.groupBy("fiscal_year", "region").agg(
+        F.sum("gross_price_total").cast("decimal(30,2)").alias("gross_sales"),
+        F.sum("net_invoice_sales").cast("decimal(30,6)").alias("net_invoice_sales"),
+        F.sum("net_sales").cast("decimal(30,10)").alias("net_sales"),
+    )
+    return agg.select(
+        F.col("fiscal_year").cast("int"),
+        "region",
+        F.col("gross_sales").cast("decimal(38,2)").alias("gross_sales"),
+        (F.col("gross_sales") - F.col("net_invoice_sales")).cast("decimal(38,6)").alias("pre_invoice_deductions"),
+        F.col("net_invoice_sales").cast("decimal(38,6)").alias("net_invoice_sales"),
+        (F.col("net_invoice_sales") - F.col("net_sales")).cast("decimal(38,10)").alias("post_invoice_deductions"),
+        F.col("net_sales").cast("decimal(38,10)").alias("net_sales"),
+        F.try_divide(F.lit(100.0) * F.col("net_sales").cast("double"), F.nullif("gross_sales", F.lit(0)).cast("double")).alias(
+            "net_to_gross_pct"
+        ),
+    )
+
+
 # ---------------------------------------------------------------- jobs on a folder of tables
 
 _NET_TABLES = (
@@ -519,6 +547,10 @@ def run_top_customers(
     return top_customers(*load_many(spark, base, *_NET_TABLES), year, market, n)
 
 
+def run_net_waterfall(spark: SparkSession, base: str, year: int | None = None) -> DataFrame:
+    return net_waterfall(*load_many(spark, base, *_NET_TABLES), year)
+
+
 def run_region_share(spark: SparkSession, base: str, year: int = DEFAULT_FISCAL_YEAR) -> DataFrame:
     return region_share(*load_many(spark, base, *_NET_TABLES), year)
 
@@ -762,3 +794,16 @@ GROUP BY c.customer_code, c.customer
 PRODUCT_SEARCH_SQL = r"""
 SELECT * FROM sales_products WHERE product ILIKE '%Mouse%' ESCAPE '\'
 """
+
+NET_WATERFALL_SQL = f"""
+WITH {_NET_LINES_SQL},
+a AS (
+  SELECT fiscal_year, region, SUM(gt) AS g, SUM(gt * CAST(1 - pre_pct AS DECIMAL(6,4))) AS ni, SUM(net) AS ns
+  FROM n GROUP BY fiscal_year, region
+)
+SELECT fiscal_year, region, CAST(g AS DECIMAL(38,2)) AS gross_sales,
+       CAST(g - ni AS DECIMAL(38,6)) AS pre_invoice_deductions, CAST(ni AS DECIMAL(38,6)) AS net_invoice_sales,
+       CAST(ni - ns AS DECIMAL(38,10)) AS post_invoice_deductions, CAST(ns AS DECIMAL(38,10)) AS net_sales,
+       100.0 * CAST(ns AS DOUBLE) / CAST(NULLIF(g, 0) AS DOUBLE) AS net_to_gross_pct
+FROM a
+"""

@@ -29,6 +29,7 @@ CASES = [
     (sales.run_deduction_reconciliation, sales.DEDUCTION_RECONCILIATION_SQL),
     (sales.run_customer_row_counts, sales.CUSTOMER_ROW_COUNTS_SQL),
     (sales.run_product_search, sales.PRODUCT_SEARCH_SQL),
+    (sales.run_net_waterfall, sales.NET_WATERFALL_SQL),
     (card.run_top_city_share, card.TOP_CITY_SHARE_SQL),
     (card.run_peak_month, card.PEAK_MONTH_SQL),
     (card.run_threshold_crossing, card.THRESHOLD_CROSSING_SQL),
@@ -162,6 +163,13 @@ def test_region_share_sums_to_hundred(spark, data_root):
         assert abs(r.s - 100.0) < 1e-6
 
 
+def test_waterfall_steps_reconcile(spark, data_root):
+    for r in sales.run_net_waterfall(spark, str(data_root / "sf0.01")).collect():
+        assert r.gross_sales - r.pre_invoice_deductions == r.net_invoice_sales
+        assert r.net_invoice_sales - r.post_invoice_deductions == r.net_sales
+        assert r.net_sales <= r.gross_sales
+
+
 def test_net_never_exceeds_gross(spark, data_root):
     base = str(data_root / "sf0.01")
     tables = sales.load_many(spark, base, *sales._NET_TABLES)
