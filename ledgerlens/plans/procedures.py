@@ -136,6 +136,13 @@ SQL_REPORTS = [
               JOIN gross_prices g ON g.product_code = s.product_code AND g.fiscal_year = fiscal_year(s.date)
               WHERE s.customer_code = customer
               GROUP BY s.date""",
+    """CREATE OR REPLACE TEMPORARY FUNCTION sales_monthly_gross_multi(customers STRING)
+       RETURNS TABLE (date DATE, gross_sales DECIMAL(38,2))
+       RETURN SELECT s.date, CAST(ROUND(SUM(g.gross_price * s.sold_quantity), 2) AS DECIMAL(38,2)) AS gross_sales
+              FROM sales_monthly s
+              JOIN gross_prices g ON g.product_code = s.product_code AND g.fiscal_year = fiscal_year(s.date)
+              WHERE find_in_set(CAST(s.customer_code AS STRING), customers) > 0
+              GROUP BY s.date""",
     """CREATE OR REPLACE TEMPORARY FUNCTION sales_market_badge(mkt STRING, fy INT, threshold BIGINT)
        RETURNS TABLE (market STRING, total_quantity BIGINT, badge STRING)
        RETURN SELECT m.market, CAST(COALESCE(SUM(s.sold_quantity), 0) AS BIGINT) AS total_quantity,

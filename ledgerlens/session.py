@@ -13,13 +13,19 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the reports are designed around: adaptive execution re-plans joins and
-# partition counts at runtime and splits skewed join partitions (one customer holds
-# about a tenth of the sales fact); parquet filter pushdown keeps date ranges at the scan.
+# Settings the reports are designed around:
+# * adaptive execution re-plans joins (broadcasting a side only once its measured size is
+#   under the threshold), coalesces small shuffle partitions and splits skewed join
+#   partitions (one customer holds about a tenth of the sales fact);
+# * shuffles start with many partitions and are coalesced to ~256 MB each, so the same
+#   code sizes itself from a laptop to a large cluster; scans split files at 256 MB;
+# * parquet filter pushdown keeps date ranges at the scan; dates are taken in UTC.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
