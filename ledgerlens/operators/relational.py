@@ -22,12 +22,8 @@ def covers_all(pairs: DataFrame, entity: str, item: str, universe: DataFrame, co
         .groupBy(entity)
         .agg(F.count(F.lit(1)).alias(covered))
     )
-    total = items.agg(F.count(F.lit(1)).alias("_universe"))
-    return (
-        per_entity.crossJoin(F.broadcast(total))
-        .filter(F.col(covered) == F.col("_universe"))
-        .drop("_universe")
-    )
+    universe_size = items.agg(F.count(F.lit(1))).scalar()
+    return per_entity.filter(F.col(covered) == universe_size)
 
 
 def exclude_entities(df: DataFrame, key: str, bad_rows: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Shares of a total.
 
-A grand total is computed as a one-row aggregate and attached with a join on a constant
-key rather than ``SUM(x) OVER ()``: an empty window pulls every row into a single task,
-while the one-row aggregate is combined map-side and broadcast (its size is one row).
+A grand total is a one-row aggregate used as a scalar subquery rather than
+``SUM(x) OVER ()``: an empty window pulls every row into a single task, while the
+aggregate is combined map-side and its single value is inlined into the plan.
 """
 
 from __future__ import annotations
@@ -21,8 +21,9 @@ def _value_agg(value: Column | str | None) -> Column:
 
 
 def attach_grand_total(grouped: DataFrame, total: DataFrame) -> DataFrame:
-    """Attach a one-row ``total`` frame to every row of ``grouped`` (a broadcast of one row)."""
-    return grouped.crossJoin(F.broadcast(total))
+    """Add each column of the one-row aggregate ``total`` to every row of ``grouped`` as a
+    scalar subquery (evaluated once, no join)."""
+    return grouped.withColumns({c: total.select(c).scalar() for c in total.columns})
 
 
 def share_of_total(

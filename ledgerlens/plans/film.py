@@ -156,14 +156,10 @@ def profitable_low_rated(
     movies: DataFrame, financials: DataFrame, min_pct: float = 500, rate: int = DEFAULT_USD_INR_RATE
 ) -> DataFrame:
     """Films with a profit percentage of at least ``min_pct`` rated below the mean rating."""
-    mean = movies.agg(F.avg("imdb_rating").alias("_mean"))
+    mean = movies.agg(F.avg("imdb_rating")).scalar()
     pct = profit_percent(financials, rate).select("movie_id", "profit_pct")
     films = movies.select("movie_id", "title", "imdb_rating").join(pct, "movie_id")
-    return (
-        films.crossJoin(F.broadcast(mean))
-        .filter((F.col("profit_pct") >= min_pct) & (F.col("imdb_rating") < F.col("_mean")))
-        .drop("_mean")
-    )
+    return films.filter((F.col("profit_pct") >= min_pct) & (F.col("imdb_rating") < mean))
 
 
 def recent_high_profit(
@@ -194,21 +190,18 @@ def missing_values(movies: DataFrame) -> DataFrame:
 
 def rating_extremes(movies: DataFrame) -> DataFrame:
     """Every film rated at the lowest or the highest rating (ties kept)."""
-    bounds = movies.agg(F.min("imdb_rating").alias("_lo"), F.max("imdb_rating").alias("_hi"))
-    return (
-        movies.crossJoin(F.broadcast(bounds))
-        .filter((F.col("imdb_rating") == F.col("_lo")) | (F.col("imdb_rating") == F.col("_hi")))
-        .select(*MOVIE_COLUMNS)
-    )
+    lo = movies.agg(F.min("imdb_rating")).scalar()
+    hi = movies.agg(F.max("imdb_rating")).scalar()
+    return movies.filter((F.col("imdb_rating") == lo) | (F.col("imdb_rating") == hi)).select(*MOVIE_COLUMNS)
 
 
 def rating_vs_mean(movies: DataFrame, direction: str = "above") -> DataFrame:
     """Films rated above (or below) the mean rating of all rated films."""
-    mean = movies.agg(F.avg("imdb_rating").alias("_mean"))
-    cmp = F.col("imdb_rating") > F.col("_mean") if direction == "above" else F.col("imdb_rating") < F.col("_mean")
     if direction not in ("above", "below"):
         raise ValueError("direction must be 'above' or 'below'")
-    return movies.crossJoin(F.broadcast(mean)).filter(cmp).select(*MOVIE_COLUMNS)
+    mean = movies.agg(F.avg("imdb_rating")).scalar()
+    cmp = F.col("imdb_rating") > mean if direction == "above" else F.col("imdb_rating") < mean
+    return movies.filter(cmp).select(*MOVIE_COLUMNS)
 
 
 def rating_equals_any(movies: DataFrame, industry: str = "PROMO") -> DataFrame:
@@ -221,8 +214,8 @@ def rating_equals_any(movies: DataFrame, industry: str = "PROMO") -> DataFrame:
 
 def rating_above_any(movies: DataFrame, industry: str = "PROMO") -> DataFrame:
     """Films rated higher than at least one film of ``industry``: above its minimum."""
-    low = movies.filter(F.col("industry") == industry).agg(F.min("imdb_rating").alias("_min"))
-    return movies.crossJoin(F.broadcast(low)).filter(F.col("imdb_rating") > F.col("_min")).select(*MOVIE_COLUMNS)
+    low = movies.filter(F.col("industry") == industry).agg(F.min("imdb_rating")).scalar()
+    return movies.filter(F.col("imdb_rating") > low).select(*MOVIE_COLUMNS)
 
 
 def with_financials(movies: DataFrame, financials: DataFrame) -> DataFrame:

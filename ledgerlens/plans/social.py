@@ -66,8 +66,8 @@ def signup_weekday(users: DataFrame) -> DataFrame:
 def posts_per_user(users: DataFrame, photos: DataFrame) -> DataFrame:
     """Photos, users and photos per user over all users, non-posters included."""
     p = photos.agg(F.count(F.lit(1)).alias("photos"))
-    u = users.agg(F.count(F.lit(1)).alias("users"))
-    return p.crossJoin(u).withColumn(
+    u = users.agg(F.count(F.lit(1))).scalar()
+    return p.withColumn("users", u).withColumn(
         "avg_posts", F.try_divide(F.col("photos").cast("double"), F.nullif("users", F.lit(0)).cast("double"))
     )
 

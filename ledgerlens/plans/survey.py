@@ -92,8 +92,8 @@ def answer_share(
     """Per question and answer among cleaned responses: count, total responses and share."""
     clean = cleaned(responses, brand)
     counts = unpivot_answers(clean, questions).groupBy("question", "answer").agg(F.count(F.lit(1)).alias("cnt"))
-    total = clean.agg(F.count(F.lit(1)).alias("total"))
-    return counts.crossJoin(F.broadcast(total)).withColumn(
+    total = clean.agg(F.count(F.lit(1))).scalar()
+    return counts.withColumn("total", total).withColumn(
         "pct", F.try_divide(F.col("cnt").cast("double"), F.col("total").cast("double"))
     )
 
