@@ -175,6 +175,21 @@ def spend_page(card: DataFrame, size: int = 50, offset: int = 100) -> DataFrame:
     return numbered.filter(F.col("position") > offset).select("position", *CARD_COLUMNS)
 
 
+# Card types in their tier order, the columns of the city matrix.
+CARD_TYPES = ["Silver", "Signature", "Gold", "Platinum"]
+
+
+def city_card_type_matrix(card: DataFrame, card_types=tuple(CARD_TYPES)) -> DataFrame:
+    """Spend per city with one column per card type (NULL where a city has none) and the
+    city total. The pivot values are given, so Spark needs no extra pass to find them."""
+    types = list(card_types)
+    wide = card.groupBy("city").pivot("card_type", types).agg(F.sum("amount"))
+    totals = card.groupBy("city").agg(F.sum("amount").alias("total"))
+    return wide.join(totals, "city").select(
+        "city", *[F.col(t).cast(SPEND).alias(t.lower()) for t in types], F.col("total").cast(SPEND).alias("total")
+    )
+
+
 # ---------------------------------------------------------------- jobs on a folder of tables
 
 
@@ -228,6 +243,10 @@ def run_spend_extremes(spark: SparkSession, base: str, n: int = 3) -> DataFrame:
     return spend_extremes(_card(spark, base), n)
 
 
+def run_city_card_type_matrix(spark: SparkSession, base: str) -> DataFrame:
+    return city_card_type_matrix(_card(spark, base))
+
+
 def run_spend_page(spark: SparkSession, base: str, size: int = 50, offset: int = 100) -> DataFrame:
     return spend_page(_card(spark, base), size, offset)
 
@@ -366,3 +385,13 @@ SELECT * FROM (
   FROM card_spend
 ) WHERE position > 100 AND position <= 150
 """
+
+CITY_CARD_TYPE_MATRIX_SQL = """
+SELECT city,
+       CAST(SUM(amount) FILTER (WHERE card_type = 'Silver') AS DECIMAL(22,2)) AS silver,
+       CAST(SUM(amount) FILTER (WHERE card_type = 'Signature') AS DECIMAL(22,2)) AS signature,
+       CAST(SUM(amount) FILTER (WHERE card_type = 'Gold') AS DECIMAL(22,2)) AS gold,
+       CAST(SUM(amount) FILTER (WHERE card_type = 'Platinum') AS DECIMAL(22,2)) AS platinum,
+       CAST(SUM(amount) AS DECIMAL(22,2)) AS total
+FROM card_spend GROUP BY city
+"""

@@ -12,8 +12,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.plans import card, loads, ops, quality, sales, survey
 from ledgerlens.sources.tables import load
@@ -59,11 +61,13 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "card_days_to_nth": card.run_days_to_nth,
     "card_spend_extremes": card.run_spend_extremes,
     "card_spend_page": card.run_spend_page,
+    "card_city_card_type_matrix": card.run_city_card_type_matrix,
     "card_spend_load": loads.run_card_spend_load,
     "survey_anomaly_counts": survey.run_anomaly_counts,
     "survey_impossible_rows": survey.run_impossible_rows,
     "survey_demographic_share": survey.run_demographic_share,
     "survey_segment_channels": survey.run_segment_channels,
+    "survey_taste_by_age": survey.run_taste_by_age,
     "survey_answer_share": survey.run_answer_share,
     "survey_channel_effectiveness": survey.run_channel_effectiveness,
     "survey_brand_rating": survey.run_brand_rating,
@@ -109,6 +113,37 @@ def register_tables(spark: SparkSession, base: str, names: Iterable[str] = SALES
         load(spark, base, name).createOrReplaceTempView(name)
 
 
+def register_sales_views(spark: SparkSession, base: str) -> None:
+    """Register the gross-to-net chain as stacked temporary views, each defined on the
+    previous one: ``sales_gross`` (priced lines with customer and product),
+    ``sales_pre_invoice`` (plus the customer's pre-invoice fraction and net invoice sales),
+    ``sales_post_invoice`` (plus matching post-invoice deductions) and ``sales_net``."""
+    s, c, p, g, pre, post = (load(spark, base, n) for n in SALES_TABLES)
+    gross = (
+        sales.priced_sales(s, g)
+        .join(c.select("customer_code", "customer", "market", "region"), "customer_code")
+        .join(p.select("product_code", "product", "variant"), "product_code")
+        .withColumn("gross_price_total", sales.gross_total().cast("decimal(23,2)"))
+    )
+    gross.createOrReplaceTempView("sales_gross")
+    pre_invoice = (
+        spark.table("sales_gross")
+        .join(pre.select("customer_code", "fiscal_year", "pre_invoice_discount_pct"), ["customer_code", "fiscal_year"])
+        .withColumn("net_invoice_sales", F.col("gross_price_total") * (F.lit(Decimal("1")) - F.col("pre_invoice_discount_pct")))
+    )
+    pre_invoice.createOrReplaceTempView("sales_pre_invoice")
+    post_invoice = (
+        spark.table("sales_pre_invoice")
+        .join(post.select(*sales.GRAIN, "discounts_pct", "other_deductions_pct"), sales.GRAIN)
+        .withColumn("post_invoice_discount_pct", F.col("discounts_pct") + F.col("other_deductions_pct"))
+    )
+    post_invoice.createOrReplaceTempView("sales_post_invoice")
+    net = spark.table("sales_post_invoice").withColumn(
+        "net_sales", F.col("net_invoice_sales") * (F.lit(Decimal("1")) - F.col("post_invoice_discount_pct"))
+    )
+    net.createOrReplaceTempView("sales_net")
+
+
 _NET_LINES = """
   SELECT c.market, c.customer, p.product,
          CAST(ROUND(g.gross_price * s.sold_quantity, 2) AS DECIMAL(23,2))

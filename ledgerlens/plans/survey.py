@@ -222,6 +222,17 @@ def cardinality_profile_approx(
     )
 
 
+def taste_by_age(responses: DataFrame, respondents: DataFrame, brand: str = SURVEYED_BRAND) -> DataFrame:
+    """Per age band: cleaned responses, those rating the taste, and the mean taste rating
+    (1 to 5) of those that did."""
+    joined = cleaned(responses, brand).join(respondents.select("respondent_id", "age"), "respondent_id")
+    return joined.groupBy("age").agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.count("taste_experience").alias("rated"),
+        F.avg(F.col("taste_experience").cast("double")).alias("mean_taste"),
+    )
+
+
 # ---------------------------------------------------------------- jobs on a folder of tables
 
 
@@ -241,6 +252,10 @@ def run_demographic_share(spark: SparkSession, base: str, attribute: str = "gend
     return demographic_share(*load_many(spark, base, "survey_responses", "survey_respondents"), attribute)
 
 
+def run_taste_by_age(spark: SparkSession, base: str) -> DataFrame:
+    return taste_by_age(*load_many(spark, base, "survey_responses", "survey_respondents"))
+
+
 def run_segment_channels(spark: SparkSession, base: str, ages: Sequence[str] = ("15-18", "19-30")) -> DataFrame:
     return segment_channels(*load_many(spark, base, "survey_responses", "survey_respondents"), ages)
 
@@ -397,3 +412,10 @@ FROM r CROSS JOIN b
 CARDINALITY_PROFILE_SQL = "\n  UNION ALL ".join(
     f"SELECT '{c}' AS column_name, COUNT(DISTINCT {c}) AS distinct_count FROM survey_responses" for c in PROFILE_COLUMNS
 )
+
+TASTE_BY_AGE_SQL = f"""
+WITH {_CLEAN_SQL}
+SELECT r.age, COUNT(*) AS responses, COUNT(c.taste_experience) AS rated, AVG(c.taste_experience)::DOUBLE AS mean_taste
+FROM clean c JOIN survey_respondents r ON r.respondent_id = c.respondent_id
+GROUP BY r.age
+"""

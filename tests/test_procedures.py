@@ -45,3 +45,14 @@ def test_call_report_by_name(sql_session):
     )
     with pytest.raises(ValueError):
         procedures.call_report(spark, base, "no_such_report")
+
+
+def test_stacked_views_end_in_the_net_sales_table(sql_session):
+    spark, base = sql_session
+    procedures.register_sales_views(spark, base)
+    via_views = spark.sql(
+        "SELECT market, SUM(net_sales) AS s FROM sales_net WHERE fiscal_year = 2021 GROUP BY market"
+    )
+    tables = sales.load_many(spark, base, *sales._NET_TABLES)
+    direct = sales.net_sales_table(*tables, year=2021).groupBy("market").agg(sales.F.sum("net_sales").alias("s"))
+    assert rows_of(via_views) == rows_of(direct)

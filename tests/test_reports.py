@@ -42,10 +42,12 @@ CASES = [
     (card.run_days_to_nth, card.DAYS_TO_NTH_SQL),
     (card.run_spend_extremes, card.SPEND_EXTREMES_SQL),
     (card.run_spend_page, card.SPEND_PAGE_SQL),
+    (card.run_city_card_type_matrix, card.CITY_CARD_TYPE_MATRIX_SQL),
     (survey.run_anomaly_counts, survey.ANOMALY_COUNTS_SQL),
     (survey.run_impossible_rows, survey.IMPOSSIBLE_ROWS_SQL),
     (survey.run_demographic_share, survey.DEMOGRAPHIC_SHARE_SQL),
     (survey.run_segment_channels, survey.SEGMENT_CHANNELS_SQL),
+    (survey.run_taste_by_age, survey.TASTE_BY_AGE_SQL),
     (survey.run_answer_share, survey.ANSWER_SHARE_SQL),
     (survey.run_channel_effectiveness, survey.CHANNEL_EFFECTIVENESS_SQL),
     (survey.run_brand_rating, survey.BRAND_RATING_SQL),
