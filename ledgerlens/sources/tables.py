@@ -173,3 +173,28 @@ def save_table(
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
     return path
+
+
+def save_as_table(
+    df: DataFrame,
+    name: str,
+    mode: str = "overwrite",
+    partition_by: list[str] | None = None,
+    location: str | None = None,
+) -> str:
+    """Create or replace (``mode="overwrite"``) or extend (``"append"``) a catalog table
+    ``[database.]name`` from ``df``, creating the database when it does not exist.
+
+    With ``location`` the table's files live there (an external table); otherwise in the
+    warehouse directory.
+    """
+    spark = df.sparkSession
+    if "." in name:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name.split('.')[0]}`")
+    writer = df.write.mode(mode).format("parquet")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    if location:
+        writer = writer.option("path", location)
+    writer.saveAsTable(name)
+    return name
