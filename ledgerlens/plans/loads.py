@@ -70,6 +70,20 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, columns: li
     return spark.read.schema(schema).parquet(path).select(*columns)
 
 
+def merge_distinct(spark: SparkSession, rows: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Merge ``rows`` into the partitioned table at ``path`` as a set: each touched
+    partition is rewritten as the distinct union of its stored and new rows, so merging the
+    same rows again changes nothing. Untouched partitions are not read or written."""
+    if not table_exists(spark, path):
+        overwrite_table(rows.dropDuplicates(), path, partition_by)
+        return
+    touched = rows.select(*partition_by).distinct()
+    stored = spark.read.schema(rows.schema).parquet(path).join(touched, partition_by, "left_semi")
+    merged = stored.select(*rows.columns).unionByName(rows).dropDuplicates()
+    ensure_checkpoint_dir(spark)
+    overwrite_partitions(merged.checkpoint(eager=True), path, partition_by)
+
+
 def _first_failure(checks: Mapping[str, Column]) -> Column:
     """Name of the first check whose failure condition holds, else NULL."""
     expr = None
@@ -127,7 +141,7 @@ def load_sales_fact(
     fiscal year (and month below it, so later merges rewrite single months)."""
     classified = classify_sales(sales, products, customers).persist()
     overwrite_table(classified.filter(F.col("failed_check").isNull()).drop("failed_check"), target, ["fiscal_year", "date"])
-    classified.filter(F.col("failed_check").isNotNull()).write.mode("overwrite").parquet(quarantine)
+    overwrite_table(classified.filter(F.col("failed_check").isNotNull()), quarantine, ["fiscal_year"])
     classified.unpersist()
     return read_table(spark, target, _FACT_SCHEMA, SALES_FACT_COLUMNS)
 
@@ -141,7 +155,7 @@ def merge_sales_batch(
     if not table_exists(spark, target):
         return load_sales_fact(spark, batch, products, customers, target, quarantine)
     classified = classify_sales(batch, products, customers).persist()
-    classified.filter(F.col("failed_check").isNotNull()).write.mode("append").parquet(quarantine)
+    merge_distinct(spark, classified.filter(F.col("failed_check").isNotNull()), quarantine, ["fiscal_year"])
     new_rows = classified.filter(F.col("failed_check").isNull()).drop("failed_check")
     months = new_rows.select("date").distinct()
     stored = spark.read.schema(_FACT_SCHEMA).parquet(target).join(months, "date", "left_semi")
@@ -224,7 +238,7 @@ def load_card_spend(spark: SparkSession, card: DataFrame, target: str, quarantin
     are rewritten; there the incoming row replaces any stored row of its txn_id.
     """
     classified = classify_card(card).persist()
-    classified.filter(F.col("failed_check").isNotNull()).write.mode("append").parquet(quarantine)
+    merge_distinct(spark, classified.filter(F.col("failed_check").isNotNull()), quarantine, ["month"])
     incoming = classified.filter(F.col("failed_check").isNull()).drop("failed_check")
     if not table_exists(spark, target):
         overwrite_table(incoming, target, ["month"])
@@ -296,17 +310,11 @@ def load_job_reviews(spark: SparkSession, batch: DataFrame, target: str, quarant
     Only the ds partitions present in the batch are rewritten, as the distinct union of
     stored and new rows, so late rows join their day and a repeated batch adds nothing.
     """
-    rows = batch.select(*REVIEW_COLUMNS).repartitionByRange("ds", "job_id").dropDuplicates()
+    rows = batch.select(*REVIEW_COLUMNS).repartitionByRange("ds", "job_id").dropDuplicates().persist()
     bad = F.col("time_spent").isNull() | (F.col("time_spent") < 0)
-    rows.filter(bad).withColumn("failed_check", F.lit("time_spent")).write.mode("append").parquet(quarantine)
-    good = rows.filter(~bad)
-    if not table_exists(spark, target):
-        overwrite_table(good, target, ["ds"])
-    else:
-        stored = spark.read.schema(_REVIEW_TABLE_SCHEMA).parquet(target).join(good.select("ds").distinct(), "ds", "left_semi")
-        merged = stored.select(*REVIEW_COLUMNS).unionByName(good).dropDuplicates()
-        ensure_checkpoint_dir(spark)
-        overwrite_partitions(merged.checkpoint(eager=True), target, ["ds"])
+    merge_distinct(spark, rows.filter(bad).withColumn("failed_check", F.lit("time_spent")), quarantine, ["ds"])
+    merge_distinct(spark, rows.filter(~bad), target, ["ds"])
+    rows.unpersist()
     return read_table(spark, target, _REVIEW_TABLE_SCHEMA, REVIEW_COLUMNS)
 
 

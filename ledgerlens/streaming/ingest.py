@@ -6,9 +6,10 @@ micro-batch keeps one row per event with its earliest ``received_at``, drops eve
 table already holds, and appends the rest partitioned by the UTC ``event_date``.
 
 Restarts are safe: the checkpoint records which files were processed, and a batch that
-is re-run after a failure finds its events already stored and appends nothing. No
-watermark is used, so no event is ever dropped for lateness; the lookup of stored
-events is restricted to the event dates present in the batch.
+is re-run after a failure finds its events already stored and appends nothing. A copy
+delivered out of order with an earlier ``received_at`` replaces the stored one by
+rewriting only its event date. No watermark is used, so no event is ever dropped for
+lateness; the lookup of stored events is restricted to the event dates in the batch.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.functions.calendar import utc_date
-from ledgerlens.session import job_dir
+from ledgerlens.session import ensure_checkpoint_dir, job_dir
 from ledgerlens.sources.tables import SCHEMAS
 
 EVENT_KEY = ["user_id", "occurred_at", "event_type", "event_name", "location", "device", "user_type"]
@@ -43,17 +44,58 @@ def first_copies(batch: DataFrame) -> DataFrame:
     )
 
 
-def new_events(spark: SparkSession, batch: DataFrame, target: str) -> DataFrame:
-    """Events of ``batch`` not yet stored in ``target`` (null-safe on every key column)."""
-    fresh = first_copies(batch)
-    if not _table_exists(spark, target):
-        return fresh
-    stored = spark.read.schema(EVENT_TABLE_SCHEMA).parquet(target).join(
+def _stored_for(spark: SparkSession, fresh: DataFrame, target: str) -> DataFrame:
+    """Stored events on the event dates of ``fresh`` (partition-pruned)."""
+    return spark.read.schema(EVENT_TABLE_SCHEMA).parquet(target).join(
         fresh.select("event_date").distinct(), "event_date", "left_semi"
     )
-    s = stored.select(*[F.col(c).alias(f"_s_{c}") for c in EVENT_KEY])
+
+
+def _matched(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """``fresh`` with the stored copy's received_at (NULL when the event is new)."""
+    s = stored.select(*[F.col(c).alias(f"_s_{c}") for c in EVENT_KEY], F.col("received_at").alias("_s_received_at"))
     match = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in EVENT_KEY])
-    return fresh.join(s, match, "left_anti")
+    return fresh.join(s, match, "left").select(*fresh.columns, "_s_received_at")
+
+
+def write_events_batch(spark: SparkSession, batch: DataFrame, target: str) -> None:
+    """Fold one micro-batch into the event table.
+
+    New events are appended. If a batch brings an earlier copy of an event already stored
+    (a delivery out of received_at order), the event dates concerned are rewritten with the
+    earliest copy of every event instead; a re-run batch changes nothing either way.
+    """
+    fresh = first_copies(batch).persist()
+    if not _table_exists(spark, target):
+        _append(fresh, target)
+        fresh.unpersist()
+        return
+    stored = _stored_for(spark, fresh, target)
+    matched = _matched(fresh, stored).persist()
+    earlier = matched.filter(F.col("_s_received_at").isNotNull() & (F.col("received_at") < F.col("_s_received_at")))
+    if earlier.limit(1).count() == 0:
+        _append(matched.filter(F.col("_s_received_at").isNull()).drop("_s_received_at"), target)
+    else:
+        dates = earlier.select("event_date").distinct()
+        merged = (
+            stored.join(dates, "event_date", "left_semi").select(*EVENT_COLUMNS)
+            .unionByName(fresh.join(dates, "event_date", "left_semi").select(*EVENT_COLUMNS))
+        )
+        rewritten = first_copies(merged.drop("event_date"))
+        ensure_checkpoint_dir(spark)
+        (
+            rewritten.select(*EVENT_COLUMNS).checkpoint(eager=True)
+            .sortWithinPartitions("event_date").write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(target)
+        )
+        others = matched.join(dates, "event_date", "left_anti")
+        _append(others.filter(F.col("_s_received_at").isNull()).drop("_s_received_at"), target)
+    matched.unpersist()
+    fresh.unpersist()
+
+
+def _append(rows: DataFrame, target: str) -> None:
+    rows.select(*EVENT_COLUMNS).sortWithinPartitions("event_date").write.mode("append").partitionBy("event_date").parquet(target)
 
 
 def ingest_product_events(
@@ -75,8 +117,7 @@ def ingest_product_events(
     stream = reader.parquet(source)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = new_events(batch.sparkSession, batch, target).select(*EVENT_COLUMNS)
-        rows.sortWithinPartitions("event_date").write.mode("append").partitionBy("event_date").parquet(target)
+        write_events_batch(batch.sparkSession, batch, target)
 
     query = (
         stream.writeStream.foreachBatch(write_batch)

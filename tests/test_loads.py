@@ -70,8 +70,11 @@ def test_job_reviews_late_rows_merge_and_rerun_adds_nothing(spark, data_root, sc
     first = jobs.filter(F.col("ds") < dt.date(2021, 1, 1))
     loads.load_job_reviews(spark, first, f"{target}/t", f"{target}/q")
     out = loads.load_job_reviews(spark, jobs, f"{target}/t", f"{target}/q")
+    q_schema = jobs.withColumn("failed_check", F.lit("")).schema
+    quarantined = spark.read.schema(q_schema).parquet(f"{target}/q").count()
     out = loads.load_job_reviews(spark, jobs, f"{target}/t", f"{target}/q")
     assert_matches_sql(out, duck(data_root / "sf0.01"), loads.JOB_REVIEWS_LOAD_SQL)
+    assert spark.read.schema(q_schema).parquet(f"{target}/q").count() == quarantined
 
 
 def test_survey_load_reads_crlf_csv_cities(spark, data_root, scratch):

@@ -61,3 +61,27 @@ def test_weekly_engagement_updates_weeks_on_late_rows(spark, data_root, scratch)
         shutil.copy(f, f"{landing}/events_{i:03d}.parquet")
     weekly_engagement_stream(spark, landing, root, max_files_per_trigger=1)
     assert_matches_sql(read_counts(spark, root), duck(data_root / "sf0.01"), WEEKLY_ENGAGEMENT_SQL)
+
+
+def test_earlier_copy_delivered_late_replaces_stored_copy(spark, scratch):
+    import datetime as dt
+
+    from ledgerlens.sources.tables import SCHEMAS
+    from ledgerlens.streaming.ingest import write_events_batch
+
+    def at(h):
+        return dt.datetime(2024, 1, 5, h, tzinfo=dt.timezone.utc)
+
+    # Made-up events for the test; the second batch re-delivers event 1 with an earlier
+    # received_at and brings a new event 2.
+    first = spark.createDataFrame([(1, at(1), "engagement", "login", "IN", None, 1, at(5))], SCHEMAS["product_events"])
+    second = spark.createDataFrame(
+        [(1, at(1), "engagement", "login", "IN", None, 1, at(3)), (2, at(2), "engagement", "login", "IN", "ios", 1, at(4))],
+        SCHEMAS["product_events"],
+    )
+    target = f"{scratch}/events-{uuid.uuid4().hex[:8]}"
+    write_events_batch(spark, first, target)
+    write_events_batch(spark, second, target)
+    write_events_batch(spark, second, target)
+    got = sorted((r.user_id, r.received_at.hour) for r in read_events(spark, target).collect())
+    assert got == [(1, 3), (2, 4)]
