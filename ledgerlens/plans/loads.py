@@ -25,7 +25,7 @@ from ledgerlens.functions.calendar import fiscal_quarter, fiscal_year, month_sta
 from ledgerlens.plans import sales as sales_reports
 from ledgerlens.plans.survey import RESPONSE_COLUMNS, impossible_condition
 from ledgerlens.session import ensure_checkpoint_dir, fresh_dir, job_dir
-from ledgerlens.sources.tables import SCHEMAS, load, load_many
+from ledgerlens.sources.tables import SCHEMAS, load, load_csv, load_many
 
 SALES_FACT_COLUMNS = ["date", "product_code", "customer_code", "sold_quantity", "fiscal_year"]
 CARD_COLUMNS = ["txn_id", "city", "txn_date", "card_type", "exp_type", "gender", "amount"]
@@ -396,11 +396,15 @@ def run_card_spend_load(spark: SparkSession, base: str, target: str | None = Non
     return load_card_spend(spark, load(spark, base, "card_spend"), target, quarantine)
 
 
-def run_survey_clean_load(spark: SparkSession, base: str, target: str | None = None, quarantine: str | None = None) -> DataFrame:
+def run_survey_clean_load(
+    spark: SparkSession, base: str, target: str | None = None, quarantine: str | None = None, cities_csv: str | None = None
+) -> DataFrame:
+    """Clean the survey of folder ``base``; the city list is read from ``cities_csv`` (a CSV
+    with a header, LF or CRLF line ends) when given, else from the folder."""
     target, quarantine = _targets(spark, "survey_clean", base, target, quarantine)
-    return load_survey(
-        spark, *load_many(spark, base, "survey_responses", "survey_respondents", "survey_cities"), target, quarantine
-    )
+    responses, respondents = load_many(spark, base, "survey_responses", "survey_respondents")
+    cities = load_csv(spark, cities_csv, "survey_cities") if cities_csv else load(spark, base, "survey_cities")
+    return load_survey(spark, responses, respondents, cities, target, quarantine)
 
 
 def run_job_reviews_load(spark: SparkSession, base: str, target: str | None = None, quarantine: str | None = None) -> DataFrame:

@@ -96,6 +96,8 @@ def test_survey_load_reads_crlf_csv_cities(spark, data_root, scratch):
     assert_matches_sql(out, duck(data_root / "sf0.01"), loads.SURVEY_CLEAN_LOAD_SQL)
     quarantined = spark.read.parquet(f"{target}/q")
     assert quarantined.count() > 0 and quarantined.filter(F.col("current_brands") != "Zyphor").count() == 0
+    via_job = loads.run_survey_clean_load(spark, base, f"{target}/t2", f"{target}/q2", cities_csv=f"{csv_dir}/dim_cities.csv")
+    assert rows_of(via_job) == rows_of(out)
 
 
 def test_date_dimension_covers_whole_months(spark, data_root):
