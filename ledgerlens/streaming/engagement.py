@@ -34,6 +34,7 @@ def batch_members(batch: DataFrame) -> DataFrame:
     return (
         batch.filter(F.col("event_type") == "engagement")
         .select(week_start(utc_date("occurred_at")).alias("week_start"), "device", "user_id")
+        .repartitionByRange("week_start", "user_id")
         .distinct()
     )
 

@@ -37,8 +37,12 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
 
 def first_copies(batch: DataFrame) -> DataFrame:
     """One row per event with its earliest ``received_at`` and its UTC event date."""
+    # A range shuffle on (occurred_at, user_id) serves the grouping (its keys are part of the
+    # event key) and leaves each task a contiguous span of dates, so the partitioned write
+    # makes few files per date instead of one per task and date.
     return (
-        batch.groupBy(*EVENT_KEY)
+        batch.repartitionByRange("occurred_at", "user_id")
+        .groupBy(*EVENT_KEY)
         .agg(F.min("received_at").alias("received_at"))
         .withColumn("event_date", utc_date("occurred_at"))
     )
@@ -65,11 +69,10 @@ def write_events_batch(spark: SparkSession, batch: DataFrame, target: str) -> No
     (a delivery out of received_at order), the event dates concerned are rewritten with the
     earliest copy of every event instead; a re-run batch changes nothing either way.
     """
-    fresh = first_copies(batch).persist()
     if not _table_exists(spark, target):
-        _append(fresh, target)
-        fresh.unpersist()
+        _append(first_copies(batch), target)
         return
+    fresh = first_copies(batch).persist()
     stored = _stored_for(spark, fresh, target)
     matched = _matched(fresh, stored).persist()
     earlier = matched.filter(F.col("_s_received_at").isNotNull() & (F.col("received_at") < F.col("_s_received_at")))
