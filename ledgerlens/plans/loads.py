@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -215,7 +215,7 @@ def classify_card(card: DataFrame) -> DataFrame:
     One shuffle on txn_id serves both the de-duplication and the per-txn_id count.
     """
     rows = card.select(*CARD_COLUMNS).repartition("txn_id").dropDuplicates()
-    versions = F.count(F.lit(1)).over(_by_txn())
+    versions = F.count(F.lit(1)).over(Window.partitionBy("txn_id"))
     failed = _first_failure(
         {
             "amount": F.col("amount").isNull() | (F.col("amount") <= 0),
@@ -225,12 +225,6 @@ def classify_card(card: DataFrame) -> DataFrame:
     return rows.withColumn("failed_check", failed).withColumn("month", month_start("txn_date"))
 
 
-def _by_txn():
-    from pyspark.sql import Window
-
-    return Window.partitionBy("txn_id")
-
-
 def load_card_spend(spark: SparkSession, card: DataFrame, target: str, quarantine: str) -> DataFrame:
     """Upsert transactions by txn_id into a table partitioned by month.
 

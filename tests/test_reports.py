@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.plans import card, ops, procedures, quality, sales, survey
+from ledgerlens.sources.tables import SCHEMAS
 from tests.helpers import assert_matches_sql, duck, plan_text, rows_of
 
 CASES = [
@@ -220,7 +221,7 @@ def test_respondent_with_impossible_response_is_removed_entirely(spark):
         r = dict(base, response_id=rid, respondent_id=who, heard_before=heard, tried_before=tried, current_brands=brand)
         return tuple(r[c] for c in cols)
 
-    schema = sales.load.__globals__["SCHEMAS"]["survey_responses"]
+    schema = SCHEMAS["survey_responses"]
     df = spark.createDataFrame(
         [resp(1, 10, "Yes", "Yes", "Zyphor"), resp(2, 10, "No", "No", "Zyphor"), resp(3, 11, "No", "Yes", "Kryx")], schema
     )
