@@ -157,11 +157,7 @@ def merge_sales_batch(
     classified = classify_sales(batch, products, customers).persist()
     merge_distinct(spark, classified.filter(F.col("failed_check").isNotNull()), quarantine, ["fiscal_year"])
     new_rows = classified.filter(F.col("failed_check").isNull()).drop("failed_check")
-    months = new_rows.select("date").distinct()
-    stored = spark.read.schema(_FACT_SCHEMA).parquet(target).join(months, "date", "left_semi")
-    merged = stored.select(*SALES_FACT_COLUMNS).unionByName(new_rows.select(*SALES_FACT_COLUMNS)).dropDuplicates()
-    ensure_checkpoint_dir(spark)
-    overwrite_partitions(merged.checkpoint(eager=True), target, ["fiscal_year", "date"])
+    merge_distinct(spark, new_rows.select(*SALES_FACT_COLUMNS), target, ["fiscal_year", "date"])
     classified.unpersist()
     return read_table(spark, target, _FACT_SCHEMA, SALES_FACT_COLUMNS)
 
