@@ -39,6 +39,8 @@ def test_sales_fact_load_and_batch_merges_equal_full_load(spark, data_root, scra
 def test_card_load_quarantines_conflicts_and_upserts(spark, scratch):
     schema = SCHEMAS["card_spend"]
     d = dt.date(2024, 1, 5)
+    # Made-up transactions for the test: an exact copy, a txn_id with two differing rows,
+    # a NULL and a zero amount.
     first = spark.createDataFrame(
         [
             (1, "A", d, "Gold", "Food", "F", Decimal("10.00")),
@@ -109,6 +111,7 @@ def test_date_dimension_covers_whole_months(spark, data_root):
 
 
 def test_append_with_defaults_fills_missing_columns(spark, scratch):
+    # A made-up review row for the test.
     rows = spark.createDataFrame([(1, 2, "skip", "English", 10, "A", dt.date(2020, 11, 1))], SCHEMAS["job_reviews"])
     target = _fresh(scratch, "append")
     out = loads.append_with_defaults(spark, rows, loads.REVIEW_INGEST_SCHEMA, loads.review_ingest_defaults(), target)
