@@ -32,8 +32,19 @@ RECOMMENDED_CONF = {
 }
 
 
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024, minimum: int = 8) -> int:
+    """Initial shuffle partition count for an input of ``input_bytes``: about one partition
+    per ``partition_bytes``, so no task starts with more than it can hold in memory;
+    adaptive execution then coalesces the small ones. 100 TB gives about 400,000."""
+    return max(minimum, -(-input_bytes // partition_bytes))
+
+
 def build_session(master: str | None = None, app_name: str = "ledgerlens", **conf: str) -> SparkSession:
-    """Create or get a session with the recommended settings (overridable by ``conf``)."""
+    """Create or get a session with the recommended settings (overridable by ``conf``).
+
+    Set ``spark.sql.shuffle.partitions`` from ``shuffle_partitions_for`` of the largest
+    input for large runs; the default suits inputs up to a few tens of gigabytes.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)

@@ -68,3 +68,10 @@ def test_to_millions_units(spark):
 def test_safe_ratio_zero_divisor(spark):
     df = spark.createDataFrame([(1, 0), (1, 4)], "a int, b int")
     assert [r.r for r in df.select(safe_ratio(F.col("a"), F.col("b")).alias("r")).collect()] == [None, 0.25]
+
+
+def test_shuffle_partitions_for_scales_with_input():
+    from ledgerlens.session import shuffle_partitions_for
+
+    assert shuffle_partitions_for(10**6) == 8
+    assert shuffle_partitions_for(100 * 1024**4) == 409600
