@@ -46,6 +46,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "sales_customer_row_counts": sales.run_customer_row_counts,
     "sales_product_search": sales.run_product_search,
     "sales_net_waterfall": sales.run_net_waterfall,
+    "sales_top_discount_customers": sales.run_top_discount_customers,
     "sales_fact_load": loads.run_sales_fact_load,
     "sales_net_sales_build": loads.run_net_sales_build,
     "sales_date_dimension": loads.run_date_dimension,

@@ -475,6 +475,20 @@ def net_waterfall(
     )
 
 
+def top_discount_customers(
+    customers: DataFrame, pre: DataFrame, year: int = DEFAULT_FISCAL_YEAR, market: str = "India", n: int = 5
+) -> DataFrame:
+    """The ``n`` customer names of a market with the highest average pre-invoice discount
+    fraction in a fiscal year (averaged over the name's customer codes; ties by name)."""
+    codes = customers.filter(F.col("market") == market).select("customer_code", "customer")
+    rates = pre.filter(F.col("fiscal_year") == year).select("customer_code", "pre_invoice_discount_pct")
+    per_name = codes.join(rates, "customer_code").groupBy("customer").agg(
+        F.avg(F.col("pre_invoice_discount_pct").cast("double")).alias("avg_discount_pct"),
+        F.count(F.lit(1)).alias("codes"),
+    )
+    return top_n(per_name, [F.col("avg_discount_pct").desc(), F.col("customer").asc()], n)
+
+
 # ---------------------------------------------------------------- jobs on a folder of tables
 
 _NET_TABLES = (
@@ -551,6 +565,12 @@ def run_net_waterfall(spark: SparkSession, base: str, year: int | None = None) -
     return net_waterfall(*load_many(spark, base, *_NET_TABLES), year)
 
 
+def run_top_discount_customers(
+    spark: SparkSession, base: str, year: int = DEFAULT_FISCAL_YEAR, market: str = "India", n: int = 5
+) -> DataFrame:
+    return top_discount_customers(*load_many(spark, base, "sales_customers", "pre_invoice_deductions"), year, market, n)
+
+
 def run_region_share(spark: SparkSession, base: str, year: int = DEFAULT_FISCAL_YEAR) -> DataFrame:
     return region_share(*load_many(spark, base, *_NET_TABLES), year)
 
@@ -807,3 +827,12 @@ SELECT fiscal_year, region, CAST(g AS DECIMAL(38,2)) AS gross_sales,
        100.0 * CAST(ns AS DOUBLE) / CAST(NULLIF(g, 0) AS DOUBLE) AS net_to_gross_pct
 FROM a
 """
+
+TOP_DISCOUNT_CUSTOMERS_SQL = """
+SELECT c.customer, AVG(CAST(p.pre_invoice_discount_pct AS DOUBLE)) AS avg_discount_pct, COUNT(*) AS codes
+FROM sales_customers c JOIN pre_invoice_deductions p ON p.customer_code = c.customer_code
+WHERE c.market = 'India' AND p.fiscal_year = 2021
+GROUP BY c.customer
+ORDER BY avg_discount_pct DESC, c.customer
+LIMIT 5
+"""

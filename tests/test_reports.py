@@ -31,6 +31,7 @@ CASES = [
     (sales.run_customer_row_counts, sales.CUSTOMER_ROW_COUNTS_SQL),
     (sales.run_product_search, sales.PRODUCT_SEARCH_SQL),
     (sales.run_net_waterfall, sales.NET_WATERFALL_SQL),
+    (sales.run_top_discount_customers, sales.TOP_DISCOUNT_CUSTOMERS_SQL),
     (card.run_top_city_share, card.TOP_CITY_SHARE_SQL),
     (card.run_peak_month, card.PEAK_MONTH_SQL),
     (card.run_threshold_crossing, card.THRESHOLD_CROSSING_SQL),
