@@ -43,10 +43,19 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def overwrite_table(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def _laid_out(df: DataFrame, partition_by: list[str], layout: list[str] | None) -> DataFrame:
+    """With ``layout`` (partition columns first), range-partition rows so that each task
+    holds a contiguous span of table partitions and writes few, large files; otherwise keep
+    the current partitioning and only sort within tasks."""
+    if layout:
+        return df.repartitionByRange(*layout).sortWithinPartitions(*partition_by)
+    return df.sortWithinPartitions(*partition_by)
+
+
+def overwrite_table(df: DataFrame, path: str, partition_by: list[str], layout: list[str] | None = None) -> None:
     """Replace the whole table at ``path``."""
     (
-        df.sortWithinPartitions(*partition_by)
+        _laid_out(df, partition_by, layout)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(*partition_by)
@@ -54,10 +63,10 @@ def overwrite_table(df: DataFrame, path: str, partition_by: list[str]) -> None:
     )
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str], layout: list[str] | None = None) -> None:
     """Replace only the partitions of ``path`` that ``df`` has rows for."""
     (
-        df.sortWithinPartitions(*partition_by)
+        _laid_out(df, partition_by, layout)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
@@ -230,8 +239,9 @@ def load_card_spend(spark: SparkSession, card: DataFrame, target: str, quarantin
     classified = classify_card(card).persist()
     merge_distinct(spark, classified.filter(F.col("failed_check").isNotNull()), quarantine, ["month"])
     incoming = classified.filter(F.col("failed_check").isNull()).drop("failed_check")
+    layout = ["month", "txn_id"]
     if not table_exists(spark, target):
-        overwrite_table(incoming, target, ["month"])
+        overwrite_table(incoming, target, ["month"], layout)
     else:
         stored = spark.read.schema(_CARD_SCHEMA).parquet(target)
         ids = incoming.select("txn_id")
@@ -250,9 +260,9 @@ def load_card_spend(spark: SparkSession, card: DataFrame, target: str, quarantin
         if emptied:
             rest = stored.join(touched, "month", "left_anti")
             whole = rest.select(*CARD_COLUMNS, "month").unionByName(merged).checkpoint(eager=True)
-            overwrite_table(whole, target, ["month"])
+            overwrite_table(whole, target, ["month"], layout)
         else:
-            overwrite_partitions(merged, target, ["month"])
+            overwrite_partitions(merged, target, ["month"], layout)
     classified.unpersist()
     return read_table(spark, target, _CARD_SCHEMA, [*CARD_COLUMNS, "month"])
 
