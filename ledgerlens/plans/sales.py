@@ -94,15 +94,18 @@ def net_sales_lines(
     drops out; two post-invoice rows give two lines. The post-invoice join is on the full
     grain, which spreads even a dominant customer evenly over shuffle partitions.
     """
-    lines = priced_sales(sales, prices, year)
+    # The fact-sized join on the grain comes first: when the fact and the deductions are
+    # stored bucketed by the grain (see ``sources.save_bucketed``) it needs no shuffle, and
+    # the dimension joins that follow keep that layout when they are broadcast.
+    post_sel = in_fiscal_year(post, year).select(*GRAIN, "discounts_pct", "other_deductions_pct")
+    lines = in_fiscal_year(sales, year).join(post_sel, GRAIN)
+    lines = priced_sales(lines, prices, year)
     lines = lines.join(customers.select("customer_code", *customer_cols), "customer_code")
     lines = lines.join(products.select("product_code", *product_cols), "product_code")
     pre_sel = pre.select("customer_code", "fiscal_year", "pre_invoice_discount_pct")
     if year is not None:
         pre_sel = pre_sel.filter(F.col("fiscal_year") == year)
     lines = lines.join(pre_sel, ["customer_code", "fiscal_year"])
-    post_sel = in_fiscal_year(post, year).select(*GRAIN, "discounts_pct", "other_deductions_pct")
-    lines = lines.join(post_sel, GRAIN)
     gt = gross_total().cast("decimal(23,2)")
     net_invoice = gt * (_one() - F.col("pre_invoice_discount_pct"))
     post_pct = F.col("discounts_pct") + F.col("other_deductions_pct")

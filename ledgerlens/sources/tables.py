@@ -198,3 +198,28 @@ def save_as_table(
         writer = writer.option("path", location)
     writer.saveAsTable(name)
     return name
+
+
+def save_bucketed(
+    df: DataFrame,
+    name: str,
+    by: list[str],
+    buckets: int,
+    mode: str = "overwrite",
+    location: str | None = None,
+) -> str:
+    """Write ``df`` as catalog table ``[database.]name`` hashed into ``buckets`` buckets on
+    ``by`` and sorted on it within each bucket.
+
+    Two tables bucketed on the same columns into the same number of buckets join on those
+    columns without a shuffle of either side; use it for the fact-sized tables that are
+    joined again and again on one key.
+    """
+    spark = df.sparkSession
+    if "." in name:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name.split('.')[0]}`")
+    writer = df.write.mode(mode).format("parquet").bucketBy(buckets, *by).sortBy(*by)
+    if location:
+        writer = writer.option("path", location)
+    writer.saveAsTable(name)
+    return name
