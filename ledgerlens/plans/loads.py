@@ -28,6 +28,9 @@ from ledgerlens.session import ensure_checkpoint_dir, fresh_dir, job_dir
 from ledgerlens.sources.tables import SCHEMAS, load, load_csv, load_many
 
 SALES_FACT_COLUMNS = ["date", "product_code", "customer_code", "sold_quantity", "fiscal_year"]
+# Row layouts of the written tables: each task writes a contiguous span of partitions.
+SALES_FACT_LAYOUT = ["date", "customer_code", "product_code"]
+REVIEW_LAYOUT = ["ds", "job_id"]
 CARD_COLUMNS = ["txn_id", "city", "txn_date", "card_type", "exp_type", "gender", "amount"]
 REVIEW_COLUMNS = ["job_id", "actor_id", "event", "language", "time_spent", "org", "ds"]
 
@@ -79,18 +82,25 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, columns: li
     return spark.read.schema(schema).parquet(path).select(*columns)
 
 
-def merge_distinct(spark: SparkSession, rows: DataFrame, path: str, partition_by: list[str]) -> None:
+def merge_distinct(
+    spark: SparkSession, rows: DataFrame, path: str, partition_by: list[str], layout: list[str] | None = None
+) -> None:
     """Merge ``rows`` into the partitioned table at ``path`` as a set: each touched
     partition is rewritten as the distinct union of its stored and new rows, so merging the
-    same rows again changes nothing. Untouched partitions are not read or written."""
+    same rows again changes nothing. Untouched partitions are not read or written.
+
+    De-duplication is an aggregation combined in every task before its shuffle, so even a
+    huge group of identical copies reaches the shuffle as one row per task; ``layout`` is
+    applied afterwards to the distinct rows only.
+    """
     if not table_exists(spark, path):
-        overwrite_table(rows.dropDuplicates(), path, partition_by)
+        overwrite_table(rows.dropDuplicates(), path, partition_by, layout)
         return
     touched = rows.select(*partition_by).distinct()
     stored = spark.read.schema(rows.schema).parquet(path).join(touched, partition_by, "left_semi")
     merged = stored.select(*rows.columns).unionByName(rows).dropDuplicates()
     ensure_checkpoint_dir(spark)
-    overwrite_partitions(merged.checkpoint(eager=True), path, partition_by)
+    overwrite_partitions(merged.checkpoint(eager=True), path, partition_by, layout)
 
 
 def _first_failure(checks: Mapping[str, Column]) -> Column:
@@ -121,14 +131,8 @@ def classify_sales(sales: DataFrame, products: DataFrame, customers: DataFrame)
     (unknown), or NULL for a passing row. Codes are compared exactly."""
     known_products = products.select("product_code", F.lit(True).alias("_known_product"))
     known_customers = customers.select("customer_code", F.lit(True).alias("_known_customer"))
-    # A range shuffle on (date, customer, product) both de-duplicates (the range keys are a
-    # subset of the row) and leaves each task a contiguous span of months, so the
-    # partitioned write produces few, large files per month.
-    rows = (
-        sales.select("date", "product_code", "customer_code", "sold_quantity")
-        .repartitionByRange("date", "customer_code", "product_code")
-        .dropDuplicates()
-    )
+    # Exact copies collapse in each task before the shuffle (map-side combine).
+    rows = sales.select("date", "product_code", "customer_code", "sold_quantity").dropDuplicates()
     rows = rows.join(known_products, "product_code", "left").join(known_customers, "customer_code", "left")
     failed = _first_failure(
         {
@@ -149,7 +153,8 @@ def load_sales_fact(
     """Full load of the sales fact: one row per distinct passing row, partitioned by
     fiscal year (and month below it, so later merges rewrite single months)."""
     classified = classify_sales(sales, products, customers).persist()
-    overwrite_table(classified.filter(F.col("failed_check").isNull()).drop("failed_check"), target, ["fiscal_year", "date"])
+    good = classified.filter(F.col("failed_check").isNull()).drop("failed_check")
+    overwrite_table(good, target, ["fiscal_year", "date"], SALES_FACT_LAYOUT)
     overwrite_table(classified.filter(F.col("failed_check").isNotNull()), quarantine, ["fiscal_year"])
     classified.unpersist()
     return read_table(spark, target, _FACT_SCHEMA, SALES_FACT_COLUMNS)
@@ -166,7 +171,7 @@ def merge_sales_batch(
     classified = classify_sales(batch, products, customers).persist()
     merge_distinct(spark, classified.filter(F.col("failed_check").isNotNull()), quarantine, ["fiscal_year"])
     new_rows = classified.filter(F.col("failed_check").isNull()).drop("failed_check")
-    merge_distinct(spark, new_rows.select(*SALES_FACT_COLUMNS), target, ["fiscal_year", "date"])
+    merge_distinct(spark, new_rows.select(*SALES_FACT_COLUMNS), target, ["fiscal_year", "date"], SALES_FACT_LAYOUT)
     classified.unpersist()
     return read_table(spark, target, _FACT_SCHEMA, SALES_FACT_COLUMNS)
 
@@ -217,9 +222,10 @@ def classify_card(card: DataFrame) -> DataFrame:
     """Distinct transactions with ``failed_check``: 'amount' (NULL or not above 0) or
     'conflicting_txn_id' (the txn_id has stored rows that differ), else NULL.
 
-    One shuffle on txn_id serves both the de-duplication and the per-txn_id count.
+    Copies collapse in each task before the de-duplication shuffle; the per-txn_id count
+    then runs over distinct rows.
     """
-    rows = card.select(*CARD_COLUMNS).repartition("txn_id").dropDuplicates()
+    rows = card.select(*CARD_COLUMNS).dropDuplicates()
     versions = F.count(F.lit(1)).over(Window.partitionBy("txn_id"))
     failed = _first_failure(
         {
@@ -310,10 +316,10 @@ def load_job_reviews(spark: SparkSession, batch: DataFrame, target: str, quarant
     Only the ds partitions present in the batch are rewritten, as the distinct union of
     stored and new rows, so late rows join their day and a repeated batch adds nothing.
     """
-    rows = batch.select(*REVIEW_COLUMNS).repartitionByRange("ds", "job_id").dropDuplicates().persist()
+    rows = batch.select(*REVIEW_COLUMNS).dropDuplicates().persist()
     bad = F.col("time_spent").isNull() | (F.col("time_spent") < 0)
     merge_distinct(spark, rows.filter(bad).withColumn("failed_check", F.lit("time_spent")), quarantine, ["ds"])
-    merge_distinct(spark, rows.filter(~bad), target, ["ds"])
+    merge_distinct(spark, rows.filter(~bad), target, ["ds"], REVIEW_LAYOUT)
     rows.unpersist()
     return read_table(spark, target, _REVIEW_TABLE_SCHEMA, REVIEW_COLUMNS)
 

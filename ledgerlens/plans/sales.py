@@ -413,14 +413,14 @@ def market_year_grid(
 def deduction_reconciliation(sales: DataFrame, post: DataFrame) -> DataFrame:
     """Sales grains matched with post-invoice rows both ways, duplicate output rows collapsed.
 
-    Both sides are hash-partitioned on the grain once: the grain totals by their
-    aggregation, the deductions by an explicit repartition whose layout also serves their
-    de-duplication, so the full outer join adds no further shuffle.
+    Both sides are aggregated before they are shuffled: the grain totals by a map-side
+    combined sum (their output is already partitioned on the grain for the join), the
+    deductions by a map-side combined de-duplication, so a large group of repeated rows
+    reaches any shuffle as one row per task.
     """
     grains = sales.groupBy(*GRAIN).agg(F.sum("sold_quantity").alias("sold_quantity")).withColumn("_in_sales", F.lit(True))
     deductions = (
         post.select(*GRAIN, "discounts_pct", "other_deductions_pct")
-        .repartition(*GRAIN)
         .dropDuplicates()
         .withColumn("_in_ded", F.lit(True))
     )

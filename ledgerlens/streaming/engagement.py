@@ -34,7 +34,6 @@ def batch_members(batch: DataFrame) -> DataFrame:
     return (
         batch.filter(F.col("event_type") == "engagement")
         .select(week_start(utc_date("occurred_at")).alias("week_start"), "device", "user_id")
-        .repartitionByRange("week_start", "user_id")
         .distinct()
     )
 
@@ -52,7 +51,13 @@ def update_weekly_engagement(spark: SparkSession, batch: DataFrame, members_path
         added = members.join(s, match, "left_anti")
     else:
         added = members
-    added.select("device", "user_id", "week_start").write.mode("append").partitionBy("week_start").parquet(members_path)
+    (
+        added.select("device", "user_id", "week_start")
+        .repartitionByRange("week_start", "user_id")
+        .write.mode("append")
+        .partitionBy("week_start")
+        .parquet(members_path)
+    )
     all_members = spark.read.schema(MEMBER_SCHEMA).parquet(members_path).join(weeks, "week_start", "left_semi")
     counts = all_members.groupBy("week_start", "device").agg(F.count(F.lit(1)).alias("engaged_users"))
     (

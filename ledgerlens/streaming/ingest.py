@@ -37,12 +37,8 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
 
 def first_copies(batch: DataFrame) -> DataFrame:
     """One row per event with its earliest ``received_at`` and its UTC event date."""
-    # A range shuffle on (occurred_at, user_id) serves the grouping (its keys are part of the
-    # event key) and leaves each task a contiguous span of dates, so the partitioned write
-    # makes few files per date instead of one per task and date.
     return (
-        batch.repartitionByRange("occurred_at", "user_id")
-        .groupBy(*EVENT_KEY)
+        batch.groupBy(*EVENT_KEY)
         .agg(F.min("received_at").alias("received_at"))
         .withColumn("event_date", utc_date("occurred_at"))
     )
@@ -88,6 +84,7 @@ def write_events_batch(spark: SparkSession, batch: DataFrame, target: str) -> No
         ensure_checkpoint_dir(spark)
         (
             rewritten.select(*EVENT_COLUMNS).checkpoint(eager=True)
+            .repartitionByRange("event_date", "user_id")
             .sortWithinPartitions("event_date").write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(target)
         )
@@ -98,7 +95,16 @@ def write_events_batch(spark: SparkSession, batch: DataFrame, target: str) -> No
 
 
 def _append(rows: DataFrame, target: str) -> None:
-    rows.select(*EVENT_COLUMNS).sortWithinPartitions("event_date").write.mode("append").partitionBy("event_date").parquet(target)
+    """Append distinct events, range-laid out so each task writes a contiguous span of
+    dates (few files per date rather than one per task and date)."""
+    (
+        rows.select(*EVENT_COLUMNS)
+        .repartitionByRange("event_date", "user_id")
+        .sortWithinPartitions("event_date")
+        .write.mode("append")
+        .partitionBy("event_date")
+        .parquet(target)
+    )
 
 
 def ingest_product_events(

@@ -11,15 +11,17 @@ def test_extremes_limit_each_task_before_the_single_partition(spark, data_root):
     assert text.count("WindowGroupLimit") >= 4 and "Partial" in text
 
 
-def test_reconciliation_shuffles_each_side_once(spark, data_root):
+def test_reconciliation_aggregates_before_every_shuffle(spark, data_root):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         text = plan_text(sales.run_deduction_reconciliation(spark, str(data_root / "sf0.01")))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", text)
-    assert len(exchanges) == 2
-    assert all("date" in e and "product_code" in e and "customer_code" in e for e in exchanges)
+    lines = text.splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 3 and "SortMergeJoin" in text
+    for i in exchanges:
+        assert "HashAggregate" in lines[i + 1], "\n".join(lines[i : i + 2])
 
 
 def test_consecutive_ids_avoid_single_partition_window_over_rows(spark, data_root):
