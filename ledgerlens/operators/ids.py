@@ -24,8 +24,12 @@ def assign_consecutive_ids(
     id_col: str = "id",
     checkpoint: bool = True,
 ) -> DataFrame:
-    """Add ``id_col`` = ``start``, ``start + 1``, ... following ``order`` without gaps."""
-    ordered = df.orderBy(*order)
+    """Add ``id_col`` = ``start``, ``start + 1``, ... following ``order`` without gaps.
+
+    Rows equal in ``order`` are numbered in stored order: a stored-position tie-breaker
+    lets the range sort split even a huge group of identical rows over many tasks.
+    """
+    ordered = df.withColumn("_tie", F.monotonically_increasing_id()).orderBy(*order, "_tie").drop("_tie")
     if checkpoint:
         ensure_checkpoint_dir(df.sparkSession)
         ordered = ordered.checkpoint(eager=True)
