@@ -284,3 +284,16 @@ def test_fiscal_year_filter_reaches_parquet_scan(spark, data_root):
     df = sales.run_top_markets(spark, str(data_root / "sf0.01"))
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(date), GreaterThanOrEqual(date,2020-09-01), LessThanOrEqual(date,2021-08-31)" in text
+
+
+def test_event_reports_do_not_depend_on_session_time_zone(spark, data_root):
+    base = str(data_root / "sf0.01")
+    reports = (ops.run_weekly_active_users, ops.run_device_engagement, ops.run_cohort_retention, ops.run_user_growth)
+    results = []
+    for tz in ("UTC", "America/Los_Angeles", "Asia/Kolkata"):
+        spark.conf.set("spark.sql.session.timeZone", tz)
+        try:
+            results.append([sorted(map(str, run(spark, base).collect())) for run in reports])
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert results[0] == results[1] == results[2]
