@@ -152,15 +152,40 @@ def days_to_nth(card: DataFrame, nth: int = 500, n: int = 1) -> DataFrame:
     return top_n(reach, [F.col("days").asc(), F.col("city").asc()], n)
 
 
+# Up to this n the extremes are found with chained scalar aggregations; above it with a
+# per-task group limit.
+_CHAINED_EXTREMES_MAX_N = 5
+
+
+def _nth_key(rows: DataFrame, key, n: int, smallest: bool):
+    """Scalar subquery holding the n-th smallest (or largest) distinct ``key``; NULL when
+    there are fewer than ``n`` distinct keys. Each step is one aggregation combined
+    map-side, and each step nests the previous one once, so the plan grows linearly."""
+    pick = F.min if smallest else F.max
+    kth = rows.agg(pick(key)).scalar()
+    for _ in range(n - 1):
+        kth = rows.filter(key > kth if smallest else key < kth).agg(pick(key)).scalar()
+    return kth
+
+
 def spend_extremes(card: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` smallest and ``n`` largest transactions by amount (ties by txn_id), each
     distinct row once.
 
-    Copies share ``(amount, txn_id)``, so a dense rank over that order gives them one
-    position. ``dense_rank() <= n`` is planned as a group limit: every task keeps only its
-    own first ``n`` positions before the single-partition ranking.
+    Copies share ``(amount, txn_id)``. For small ``n`` the n-th key from each end is found
+    by chained min/max aggregations (no row is shuffled and copies cannot pile up in one
+    task); rows up to those keys are then de-duplicated with a map-side combine. For large
+    ``n`` a dense rank limited within every task is used instead.
     """
     rows = card.filter(F.col("amount").isNotNull()).select(*CARD_COLUMNS)
+    key = F.struct("amount", "txn_id")
+    if n <= 0:
+        return rows.limit(0)
+    if n <= _CHAINED_EXTREMES_MAX_N:
+        # A NULL n-th key means fewer than n distinct keys: every row is then an extreme.
+        low = rows.filter(F.coalesce(key <= _nth_key(rows, key, n, smallest=True), F.lit(True)))
+        high = rows.filter(F.coalesce(key >= _nth_key(rows, key, n, smallest=False), F.lit(True)))
+        return low.unionByName(high).distinct()
     low = rows.withColumn("_r", F.dense_rank().over(Window.orderBy(F.col("amount").asc(), F.col("txn_id").asc())))
     high = rows.withColumn("_r", F.dense_rank().over(Window.orderBy(F.col("amount").desc(), F.col("txn_id").desc())))
     return low.filter(F.col("_r") <= n).drop("_r").unionByName(high.filter(F.col("_r") <= n).drop("_r")).distinct()

@@ -6,8 +6,17 @@ from ledgerlens.plans import card, ops, quality, sales
 from tests.helpers import plan_text
 
 
-def test_extremes_limit_each_task_before_the_single_partition(spark, data_root):
+def test_extremes_shuffle_no_raw_rows(spark, data_root):
     text = plan_text(card.run_spend_extremes(spark, str(data_root / "sf0.01")))
+    assert "Subquery" in text and "Window" not in text and "Exchange SinglePartition" in text
+    lines = text.splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning" in line:
+            assert "HashAggregate" in lines[i + 1]
+
+
+def test_large_n_extremes_limit_each_task_first(spark, data_root):
+    text = plan_text(card.run_spend_extremes(spark, str(data_root / "sf0.01"), n=40))
     assert text.count("WindowGroupLimit") >= 4 and "Partial" in text
 
 

@@ -211,6 +211,8 @@ def test_spend_extremes_count_copies_once(spark):
     df = spark.createDataFrame(rows, "txn_id bigint, city string, txn_date date, card_type string, exp_type string, gender string, amount decimal(12,2)")
     assert sorted(r.txn_id for r in card.spend_extremes(df, 3).collect()) == [1, 2, 3, 5, 6, 7]
     assert sorted(r.txn_id for r in card.spend_extremes(df, 5).collect()) == [1, 2, 3, 4, 5, 6, 7]
+    assert sorted(r.txn_id for r in card.spend_extremes(df, 20).collect()) == [1, 2, 3, 4, 5, 6, 7]
+    assert card.spend_extremes(df.limit(0), 3).count() == 0
 
 
 def test_respondent_with_impossible_response_is_removed_entirely(spark):
