@@ -74,9 +74,12 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("run, sql", CASES, ids=[f"{r.__module__.split('.')[-1]}.{r.__name__}" for r, _ in CASES])
-def test_report_matches_reference_sql(spark, data_root, run, sql):
-    base = data_root / "sf0.01"
+def test_report_matches_reference_sql(spark, data_root, run, sql, scale):
+    base = data_root / scale
+    if not base.is_dir():
+        pytest.skip(f"no {scale} tables")
     df = run(spark, str(base))
     assert_matches_sql(df, duck(base), sql)
 
