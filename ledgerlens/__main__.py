@@ -4,13 +4,14 @@
         --param year=2021 --param n=5 --output /path/to/result
 
 Parameter values are read as JSON where possible (numbers, lists, null) and as text
-otherwise. Without ``--output`` the first rows are printed.
+otherwise. Without ``--output`` the first rows are printed; ``--list`` prints the report names.
 """
 
 from __future__ import annotations
 
 import argparse
 import json
+import sys
 
 from ledgerlens.plans.procedures import REPORTS, call_report
 from ledgerlens.session import build_session
@@ -24,7 +25,12 @@ def _value(text: str):
 
 
 def main(argv: list[str] | None = None) -> int:
-    parser = argparse.ArgumentParser(prog="ledgerlens", description="Run a named ledgerlens report.")
+    argv = list(sys.argv[1:] if argv is None else argv)
+    if argv[:1] == ["--list"]:
+        for name in sorted(REPORTS):
+            print(name)
+        return 0
+    parser = argparse.ArgumentParser(prog="ledgerlens", description="Run a named ledgerlens report (--list names them).")
     parser.add_argument("report", choices=sorted(REPORTS))
     parser.add_argument("--data", required=True, help="folder holding the input tables as <name>.parquet")
     parser.add_argument("--param", action="append", default=[], help="report parameter as key=value")

@@ -28,3 +28,9 @@ def test_cli_rejects_unknown_report(data_root):
     cmd = [sys.executable, "-m", "ledgerlens", "no_such_report", "--data", str(data_root / "sf0.01")]
     done = subprocess.run(cmd, cwd=str(ROOT), capture_output=True, text=True, timeout=120)
     assert done.returncode != 0 and "invalid choice" in done.stderr
+
+
+def test_cli_lists_reports():
+    done = subprocess.run([sys.executable, "-m", "ledgerlens", "--list"], cwd=str(ROOT), capture_output=True, text=True, timeout=120)
+    names = done.stdout.split()
+    assert done.returncode == 0 and "sales_top_markets" in names and names == sorted(names)
