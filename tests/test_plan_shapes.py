@@ -50,3 +50,9 @@ def test_time_windows_run_over_aggregated_rows(spark, data_root):
 def test_totals_are_scalar_subqueries_not_joins(spark, data_root):
     text = plan_text(card.run_top_city_share(spark, str(data_root / "sf0.01")))
     assert "Subquery" in text and "NestedLoopJoin" not in text and "CartesianProduct" not in text
+
+
+def test_scans_read_only_needed_columns(spark, data_root):
+    text = plan_text(card.run_top_city_share(spark, str(data_root / "sf0.01")))
+    schemas = set(re.findall(r"ReadSchema: (struct<[^>]*>)", text))
+    assert schemas and all(set(re.findall(r"(\w+):", sch.removeprefix("struct<"))) <= {"city", "amount"} for sch in schemas), schemas
