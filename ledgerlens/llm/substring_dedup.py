@@ -46,7 +46,8 @@ def find_anchors(data: np.ndarray, match_bytes: int) -> tuple[np.ndarray, ...]:
     the anchor, hash of all bytes that the run's windows cover."""
     anchor_bytes = match_bytes // 4
     span = match_bytes - anchor_bytes + 1  # places for an anchor in a window
-    found = []
+    nothing = np.empty(0, np.int64)
+    found = [(nothing, nothing, nothing, nothing.view(np.uint64), nothing.view(np.uint64))]
     for begin in range(0, len(data) - match_bytes + 1, 1 << PIECE_BITS):
         text = HashedText(data[begin : begin + (1 << PIECE_BITS) + match_bytes - 1])
         places = np.arange(len(text.data) - anchor_bytes + 1)
@@ -64,7 +65,7 @@ def find_anchors(data: np.ndarray, match_bytes: int) -> tuple[np.ndarray, ...]:
         anchors = (least[starts] & np.uint64((2 << PIECE_BITS) - 1)).astype(np.int64)
         around = _scramble(text.hashes(starts, windows + match_bytes - 1) + windows.astype(np.uint64))
         found.append((starts + begin, windows, anchors - starts, grams[anchors], around))
-    return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, np.int64),) * 5
+    return tuple(np.concatenate(x) for x in zip(*found))
 
 
 def _anchor_rows(texts: DataFrame, match_bytes: int) -> DataFrame:
@@ -79,7 +80,7 @@ def _anchor_rows(texts: DataFrame, match_bytes: int) -> DataFrame:
                 keys = [np.repeat(some.column(c).to_numpy(), sizes) for c in (0, 1)]
                 start, windows, place, anchor, around = (np.concatenate(x) for x in zip(*found))
                 columns = [*keys, *(x.astype(np.int32) for x in (start, windows, place))]
-                columns += [x.astype(np.uint64).view(np.int64) for x in (anchor, around)]
+                columns += [x.view(np.int64) for x in (anchor, around)]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names)
 
     schema = "_text_hash long, _text_hash_2 long, start int, windows int, place int, anchor long, around long"
