@@ -35,6 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--data", required=True, help="folder holding the input tables as <name>.parquet")
     parser.add_argument("--param", action="append", default=[], help="report parameter as key=value")
     parser.add_argument("--output", help="write the result as Parquet to this folder")
+    parser.add_argument("--rows", type=int, default=50, help="rows to print when there is no --output")
     parser.add_argument("--master", help="Spark master, when not given by spark-submit")
     args = parser.parse_args(argv)
     params = {}
@@ -46,7 +47,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:
-        result.show(50, truncate=False)
+        result = result.limit(args.rows + 1).toPandas()
+        print(result.head(args.rows).to_string(index=False))
+        if len(result) > args.rows:
+            print(f"... and more rows; print them with --rows or write all with --output")
     return 0
 
 

@@ -50,9 +50,11 @@ def duplicate_rows(
 
     Rows are given global consecutive ids in (key, order) order; a row's number within its
     key is its id minus the key's first id plus one. A key holding a large share of the
-    rows is spread over several range partitions instead of one window task.
+    rows is spread over several range partitions instead of one window task. Rows of keys
+    that occur once are left out before anything is sorted.
     """
-    with_ids = assign_consecutive_ids(df, [*key, *order], start=0, id_col="_gid")
+    repeated = duplicate_keys(df, key).select(*key)
+    with_ids = assign_consecutive_ids(df.join(repeated, list(key), "left_semi"), [*key, *order], start=0, id_col="_gid")
     firsts = with_ids.groupBy(*key).agg(F.min("_gid").alias("_first"))
     numbered = with_ids.join(firsts, list(key)).withColumn(
         rownum, (F.col("_gid") - F.col("_first") + F.lit(1)).cast("int")

@@ -40,15 +40,11 @@ def share_of_total(
     """Per ``keys``: ``out`` (count of rows, or sum of ``value``), the ``total`` over the
     ``within`` group (or all rows) and ``pct = scale * out / total`` as a double.
 
-    Group totals over ``within`` are windows on the already aggregated rows, so they never
-    span raw rows.
+    Totals are windows on the already aggregated rows, so they never span raw rows and the
+    input is read once.
     """
     grouped = df.groupBy(*keys).agg(_value_agg(value).alias(out))
-    if within:
-        grouped = grouped.withColumn(total, F.sum(out).over(Window.partitionBy(*within)))
-    else:
-        tot = df.agg(_value_agg(value).alias(total))
-        grouped = attach_grand_total(grouped, tot)
+    grouped = grouped.withColumn(total, F.sum(out).over(Window.partitionBy(*within)))
     return grouped.withColumn(pct, ratio_column(F.col(out), F.col(total), scale, digits))
 
 

@@ -1,20 +1,20 @@
 """Card-spend reports over ``card_spend`` (one row per transaction; copies included).
 
 Every report aggregates transactions to cities, card types, expense types, days or
-months before any window or ranking, so windows never see raw rows. Shares against the
-grand total attach a one-row aggregate instead of an empty ``OVER ()`` window.
+months before any window or ranking, so windows never see raw rows. Grand totals are sums
+over the grouped rows, so the table is read once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.calendar import month_start
 from ledgerlens.operators.ranking import group_extremes, top_n
-from ledgerlens.operators.shares import attach_grand_total, conditional_share, ratio_column
+from ledgerlens.operators.shares import conditional_share, ratio_column
 from ledgerlens.operators.temporal import first_crossing, period_growth, time_to_nth
 from ledgerlens.sources.tables import load
 
@@ -26,8 +26,7 @@ def top_city_share(card: DataFrame, n: int = 20) -> DataFrame:
     """Top ``n`` cities by spend with each city's percentage of all spend (total taken
     before the limit), rounded to 2 places."""
     per_city = card.groupBy("city").agg(F.sum("amount").alias("spend"))
-    total = card.agg(F.sum("amount").alias("_total"))
-    shares = attach_grand_total(per_city, total).select(
+    shares = per_city.withColumn("_total", F.sum("spend").over(Window.partitionBy())).select(
         "city",
         F.col("spend").cast(SPEND).alias("spend"),
         ratio_column(F.col("spend"), F.col("_total"), 100.0, 2).alias("pct_of_total"),
@@ -152,52 +151,39 @@ def days_to_nth(card: DataFrame, nth: int = 500, n: int = 1) -> DataFrame:
     return top_n(reach, [F.col("days").asc(), F.col("city").asc()], n)
 
 
-# Up to this n the extremes are found with chained scalar aggregations; above it with a
-# per-task group limit.
-_CHAINED_EXTREMES_MAX_N = 5
-
-
-def _nth_key(rows: DataFrame, key, n: int, smallest: bool):
-    """Scalar subquery holding the n-th smallest (or largest) distinct ``key``; NULL when
-    there are fewer than ``n`` distinct keys. Each step is one aggregation combined
-    map-side, and each step nests the previous one once, so the plan grows linearly."""
-    pick = F.min if smallest else F.max
-    kth = rows.agg(pick(key)).scalar()
-    for _ in range(n - 1):
-        kth = rows.filter(key > kth if smallest else key < kth).agg(pick(key)).scalar()
-    return kth
-
-
 def spend_extremes(card: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` smallest and ``n`` largest transactions by amount (ties by txn_id), each
     distinct row once.
 
-    Copies share ``(amount, txn_id)``. For small ``n`` the n-th key from each end is found
-    by chained min/max aggregations (no row is shuffled and copies cannot pile up in one
-    task); rows up to those keys are then de-duplicated with a map-side combine. For large
-    ``n`` a dense rank limited within every task is used instead.
+    Copies are dropped first, combined in every task. Then each task ranks its own rows and
+    passes on only those that can be among the extremes.
     """
-    rows = card.filter(F.col("amount").isNotNull()).select(*CARD_COLUMNS)
-    key = F.struct("amount", "txn_id")
-    if n <= 0:
-        return rows.limit(0)
-    if n <= _CHAINED_EXTREMES_MAX_N:
-        # A NULL n-th key means fewer than n distinct keys: every row is then an extreme.
-        low = rows.filter(F.coalesce(key <= _nth_key(rows, key, n, smallest=True), F.lit(True)))
-        high = rows.filter(F.coalesce(key >= _nth_key(rows, key, n, smallest=False), F.lit(True)))
-        return low.unionByName(high).distinct()
-    low = rows.withColumn("_r", F.dense_rank().over(Window.orderBy(F.col("amount").asc(), F.col("txn_id").asc())))
-    high = rows.withColumn("_r", F.dense_rank().over(Window.orderBy(F.col("amount").desc(), F.col("txn_id").desc())))
-    return low.filter(F.col("_r") <= n).drop("_r").unionByName(high.filter(F.col("_r") <= n).drop("_r")).distinct()
+    rows = card.filter(F.col("amount").isNotNull()).select(*CARD_COLUMNS).dropDuplicates()
+
+    def ranked(*order) -> DataFrame:
+        return rows.withColumn("_r", F.dense_rank().over(Window.orderBy(*order))).filter(F.col("_r") <= n).drop("_r")
+
+    low = ranked(F.col("amount").asc(), F.col("txn_id").asc())
+    high = ranked(F.col("amount").desc(), F.col("txn_id").desc())
+    return low.unionByName(high).distinct()
 
 
 def spend_page(card: DataFrame, size: int = 50, offset: int = 100) -> DataFrame:
     """Rows ``offset + 1`` to ``offset + size`` in (txn_date desc, txn_id asc) order with
-    their 1-based position. Only the first ``offset + size`` rows are ever kept per task."""
-    order = [F.col("txn_date").desc(), F.col("txn_id").asc()]
-    head = card.select(*CARD_COLUMNS).orderBy(*order).limit(offset + size)
-    numbered = head.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("long"))
-    return numbered.filter(F.col("position") > offset).select("position", *CARD_COLUMNS)
+    their 1-based position.
+
+    Counting rows per date tells which dates hold the page; only their rows are sorted,
+    however deep the page is.
+    """
+    earlier = Window.orderBy(F.col("txn_date").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    dates = card.groupBy("txn_date").agg(F.count(F.lit(1)).alias("_n"))
+    dates = dates.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    held = dates.filter((F.col("_before") < offset + size) & (F.col("_before") + F.col("_n") > offset))
+    held = held.select(F.col("txn_date").alias("_date"), "_before")
+    rows = card.select(*CARD_COLUMNS).join(held, F.col("txn_date").eqNullSafe(F.col("_date")))
+    place = F.row_number().over(Window.partitionBy("txn_date").orderBy("txn_id"))
+    numbered = rows.withColumn("position", (F.col("_before") + place).cast("long"))
+    return numbered.filter(F.col("position").between(offset + 1, offset + size)).select("position", *CARD_COLUMNS)
 
 
 # Card types in their tier order, the columns of the city matrix.
@@ -205,13 +191,17 @@ CARD_TYPES = ["Silver", "Signature", "Gold", "Platinum"]
 
 
 def city_card_type_matrix(card: DataFrame, card_types=tuple(CARD_TYPES)) -> DataFrame:
-    """Spend per city with one column per card type (NULL where a city has none) and the
-    city total. The pivot values are given, so Spark needs no extra pass to find them."""
-    types = list(card_types)
-    wide = card.groupBy("city").pivot("card_type", types).agg(F.sum("amount"))
-    totals = card.groupBy("city").agg(F.sum("amount").alias("total"))
-    return wide.join(totals, "city").select(
-        "city", *[F.col(t).cast(SPEND).alias(t.lower()) for t in types], F.col("total").cast(SPEND).alias("total")
+    """Spend per city with one column per card type (NULL where a city has none), ``other``
+    for all remaining types and rows without one, and the city total."""
+
+    def spend(which) -> Column:
+        return F.sum(F.when(which, F.col("amount"))).cast(SPEND)
+
+    listed = F.coalesce(F.col("card_type").isin(list(card_types)), F.lit(False))
+    return card.groupBy("city").agg(
+        *[spend(F.col("card_type") == t).alias(t.lower()) for t in card_types],
+        spend(~listed).alias("other"),
+        F.sum("amount").cast(SPEND).alias("total"),
     )
 
 
@@ -417,6 +407,8 @@ SELECT city,
        CAST(SUM(amount) FILTER (WHERE card_type = 'Signature') AS DECIMAL(22,2)) AS signature,
        CAST(SUM(amount) FILTER (WHERE card_type = 'Gold') AS DECIMAL(22,2)) AS gold,
        CAST(SUM(amount) FILTER (WHERE card_type = 'Platinum') AS DECIMAL(22,2)) AS platinum,
+       CAST(SUM(amount) FILTER (WHERE card_type IS NULL OR card_type NOT IN ('Silver', 'Signature', 'Gold', 'Platinum'))
+            AS DECIMAL(22,2)) AS other,
        CAST(SUM(amount) AS DECIMAL(22,2)) AS total
 FROM card_spend GROUP BY city
 """

@@ -25,7 +25,7 @@ from ledgerlens.functions.calendar import fiscal_quarter, fiscal_year, month_sta
 from ledgerlens.plans import sales as sales_reports
 from ledgerlens.plans.survey import RESPONSE_COLUMNS, impossible_condition
 from ledgerlens.session import ensure_checkpoint_dir, fresh_dir, job_dir
-from ledgerlens.sources.tables import SCHEMAS, load, load_csv, load_many
+from ledgerlens.sources.tables import SCHEMAS, load, load_csv, load_many, touched_partitions
 
 SALES_FACT_COLUMNS = ["date", "product_code", "customer_code", "sold_quantity", "fiscal_year"]
 # Row layouts of the written tables: each task writes a contiguous span of partitions.
@@ -97,7 +97,7 @@ def merge_distinct(
         overwrite_table(rows.dropDuplicates(), path, partition_by, layout)
         return
     touched = rows.select(*partition_by).distinct()
-    stored = spark.read.schema(rows.schema).parquet(path).join(touched, partition_by, "left_semi")
+    stored = touched_partitions(spark.read.schema(rows.schema).parquet(path), touched)
     merged = stored.select(*rows.columns).unionByName(rows).dropDuplicates()
     ensure_checkpoint_dir(spark)
     overwrite_partitions(merged.checkpoint(eager=True), path, partition_by, layout)
@@ -182,7 +182,7 @@ def build_net_sales(
 ) -> DataFrame:
     """Write the gross-to-net sales table partitioned by fiscal year and read it back."""
     table = sales_reports.net_sales_table(sales, customers, products, prices, pre, post)
-    overwrite_table(table, target, ["fiscal_year"])
+    overwrite_table(table, target, ["fiscal_year"], ["fiscal_year", "date", "product_code", "customer_code"])
     schema = table.schema
     return spark.read.schema(schema).parquet(target).select(*sales_reports.NET_SALES_COLUMNS)
 
@@ -256,7 +256,7 @@ def load_card_spend(spark: SparkSession, card: DataFrame, target: str, quarantin
             .union(stored.select("txn_id", "month").join(ids, "txn_id", "left_semi").select("month"))
             .distinct()
         )
-        kept = stored.join(touched, "month", "left_semi").join(ids, "txn_id", "left_anti")
+        kept = touched_partitions(stored, touched).join(ids, "txn_id", "left_anti")
         merged = kept.select(*CARD_COLUMNS, "month").unionByName(incoming.select(*CARD_COLUMNS, "month"))
         ensure_checkpoint_dir(spark)
         merged = merged.checkpoint(eager=True)

@@ -90,19 +90,19 @@ def answer_share(
     responses: DataFrame, questions: Sequence[str] = ANSWER_SHARE_QUESTIONS, brand: str = SURVEYED_BRAND
 ) -> DataFrame:
     """Per question and answer among cleaned responses: count, total responses and share."""
-    clean = cleaned(responses, brand)
-    counts = unpivot_answers(clean, questions).groupBy("question", "answer").agg(F.count(F.lit(1)).alias("cnt"))
-    total = clean.agg(F.count(F.lit(1))).scalar()
+    answers = unpivot_answers(cleaned(responses, brand), questions)
+    counts = answers.groupBy("question", "answer").agg(F.count(F.lit(1)).alias("cnt"))
+    total = F.sum("cnt").over(Window.partitionBy("question"))  # every response has a row for each question
     return counts.withColumn("total", total).withColumn(
         "pct", F.try_divide(F.col("cnt").cast("double"), F.col("total").cast("double"))
     )
 
 
 def channel_effectiveness(responses: DataFrame, brand: str = SURVEYED_BRAND) -> DataFrame:
-    """Per channel: responses aware of and positive about the brand, those who also prefer
-    it, each with its total over all channels and its fraction of that total."""
+    """Per channel: responses aware of and positive about the surveyed brand, those who also
+    prefer ``brand``, each with its total over all channels and its fraction of that total."""
     aware_positive = (F.col("heard_before") == "Yes") & (F.col("brand_perception") == "Positive")
-    per = cleaned(responses, brand).groupBy("marketing_channels").agg(
+    per = cleaned(responses).groupBy("marketing_channels").agg(
         F.count_if(aware_positive).alias("aware_positive"),
         F.count_if(aware_positive & (F.col("current_brands") == brand)).alias("prefers"),
     )

@@ -24,6 +24,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "2000",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.parquet.filterPushdown": "true",
@@ -54,13 +55,23 @@ def build_session(master: str | None = None, app_name: str = "ledgerlens", **con
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder for job outputs: the checkpoint dir, else the warehouse."""
-    checkpoint = spark.sparkContext.getCheckpointDir()
-    if not checkpoint:
-        checkpoint = spark.conf.get("spark.checkpoint.dir", None)
-    if checkpoint:
-        return checkpoint.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    """The cluster-wide folder for job outputs, the same in every session with the same
+    settings: the configured ``spark.checkpoint.dir``, else the warehouse directory.
+
+    The folder Spark itself checkpoints to is not used, since each session gets a new one.
+    """
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    return (named or _warehouse(spark)).rstrip("/")
+
+
+def _warehouse(spark: SparkSession) -> str:
+    """The warehouse directory; an error on a cluster where it is a folder of one machine."""
+    folder = spark.conf.get("spark.sql.warehouse.dir")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    scheme = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getScheme()
+    if scheme == "file" and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set spark.checkpoint.dir to a folder that all executors share; {folder} is a local one")
+    return folder
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -73,7 +84,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if current:
         return current
     named = spark.conf.get("spark.checkpoint.dir", None)
-    target = named or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    target = named or f"{_warehouse(spark).rstrip('/')}/_checkpoints"
     spark.sparkContext.setCheckpointDir(target)
     return spark.sparkContext.getCheckpointDir() or target
 

@@ -9,6 +9,7 @@ column pruning and filter pushdown apply to every load.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _S = T.StringType()
@@ -156,6 +157,18 @@ def load_csv(spark: SparkSession, path: str, name_or_schema: str | T.StructType)
     )
 
 
+def touched_partitions(stored: DataFrame, touched: DataFrame) -> DataFrame:
+    """The rows of a partitioned table whose partition columns are among the rows of ``touched``.
+
+    A join alone would read the whole table. The smallest and largest touched values are
+    found first, so that only partitions between them are read.
+    """
+    for column in touched.columns:
+        low, high = (touched.agg(edge(column)).scalar() for edge in (F.min, F.max))
+        stored = stored.filter(F.col(column).between(low, high))
+    return stored.join(touched, touched.columns, "left_semi")
+
+
 def save_table(
     df: DataFrame,
     path: str,
@@ -165,12 +178,12 @@ def save_table(
 ) -> str:
     """Write ``df`` as a table at ``path`` and return the path.
 
-    With ``mode="overwrite"`` and partition columns, the session's dynamic partition
-    overwrite replaces only the partitions present in ``df``.
+    With ``mode="overwrite"`` and partition columns, only the partitions present in ``df``
+    are replaced, whatever the session's setting.
     """
     writer = df.write.mode(mode).format(fmt)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.save(path)
     return path
 

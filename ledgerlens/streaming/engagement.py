@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 
 from ledgerlens.functions.calendar import utc_date, week_start
 from ledgerlens.session import job_dir
-from ledgerlens.sources.tables import SCHEMAS
-from ledgerlens.streaming.ingest import _table_exists
+from ledgerlens.sources.tables import SCHEMAS, touched_partitions
+from ledgerlens.streaming.ingest import FILES_A_BATCH, _table_exists, source_progress
 
 MEMBER_SCHEMA = T.StructType(
     [T.StructField("device", T.StringType()), T.StructField("user_id", T.LongType()), T.StructField("week_start", T.DateType())]
@@ -43,7 +43,7 @@ def update_weekly_engagement(spark: SparkSession, batch: DataFrame, members_path
     members = batch_members(batch).persist()
     weeks = members.select("week_start").distinct()
     if _table_exists(spark, members_path):
-        stored = spark.read.schema(MEMBER_SCHEMA).parquet(members_path).join(weeks, "week_start", "left_semi")
+        stored = touched_partitions(spark.read.schema(MEMBER_SCHEMA).parquet(members_path), weeks)
         s = stored.select(*[F.col(c).alias(f"_s_{c}") for c in ("week_start", "device", "user_id")])
         match = reduce(
             lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in ("week_start", "device", "user_id")]
@@ -58,7 +58,7 @@ def update_weekly_engagement(spark: SparkSession, batch: DataFrame, members_path
         .partitionBy("week_start")
         .parquet(members_path)
     )
-    all_members = spark.read.schema(MEMBER_SCHEMA).parquet(members_path).join(weeks, "week_start", "left_semi")
+    all_members = touched_partitions(spark.read.schema(MEMBER_SCHEMA).parquet(members_path), weeks)
     counts = all_members.groupBy("week_start", "device").agg(F.count(F.lit(1)).alias("engaged_users"))
     (
         counts.select("device", "engaged_users", "week_start")
@@ -75,21 +75,19 @@ def weekly_engagement_stream(
     source: str,
     root: str,
     file_glob: str = "*.parquet",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_A_BATCH,
 ):
-    """Process every delivered event file into ``root``/counts, then stop; progress
-    resumes from ``root``/checkpoint on the next call."""
-    reader = spark.readStream.schema(SCHEMAS["product_events"]).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
+    """Process every delivered event file into ``root``/counts, then stop; progress through
+    the files of ``source`` resumes from ``root``/checkpoint on the next call."""
+    reader = spark.readStream.schema(SCHEMAS["product_events"]).option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(f"{source}/{file_glob}")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         update_weekly_engagement(batch.sparkSession, batch, f"{root}/members", f"{root}/counts")
 
     query = (
         stream.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", f"{root}/checkpoint")
+        .option("checkpointLocation", source_progress(root, source))
         .trigger(availableNow=True)
         .start()
     )
@@ -102,9 +100,15 @@ def read_counts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(COUNT_SCHEMA).parquet(f"{root}/counts").select("week_start", "device", "engaged_users")
 
 
-def run_weekly_engagement(spark: SparkSession, base: str, file_glob: str = "product_events*.parquet") -> DataFrame:
-    """Maintain the weekly engagement counts from the product event files of ``base``."""
-    root = job_dir(spark, "weekly_engagement", base)
+def run_weekly_engagement(
+    spark: SparkSession, base: str, file_glob: str = "product_events*.parquet", root: str | None = None
+) -> DataFrame:
+    """Maintain the weekly engagement counts from the product event files of ``base``.
+
+    Tables and progress lie in ``root``, by default a folder of this job and ``base`` that
+    later sessions find again. Give ``root`` to deliver from several folders.
+    """
+    root = root or job_dir(spark, "weekly_engagement", base)
     weekly_engagement_stream(spark, base, root, file_glob)
     return read_counts(spark, root)
 

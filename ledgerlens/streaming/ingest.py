@@ -14,6 +14,7 @@ lateness; the lookup of stored events is restricted to the event dates in the ba
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +23,9 @@ from pyspark.sql import types as T
 
 from ledgerlens.functions.calendar import utc_date
 from ledgerlens.session import ensure_checkpoint_dir, job_dir
-from ledgerlens.sources.tables import SCHEMAS
+from ledgerlens.sources.tables import SCHEMAS, touched_partitions
 
+FILES_A_BATCH = 1000  # paces the work; every file is processed in the end
 EVENT_KEY = ["user_id", "occurred_at", "event_type", "event_name", "location", "device", "user_type"]
 EVENT_COLUMNS = [*EVENT_KEY, "received_at", "event_date"]
 EVENT_TABLE_SCHEMA = T.StructType([*SCHEMAS["product_events"].fields, T.StructField("event_date", T.DateType())])
@@ -46,8 +48,8 @@ def first_copies(batch: DataFrame) -> DataFrame:
 
 def _stored_for(spark: SparkSession, fresh: DataFrame, target: str) -> DataFrame:
     """Stored events on the event dates of ``fresh`` (partition-pruned)."""
-    return spark.read.schema(EVENT_TABLE_SCHEMA).parquet(target).join(
-        fresh.select("event_date").distinct(), "event_date", "left_semi"
+    return touched_partitions(
+        spark.read.schema(EVENT_TABLE_SCHEMA).parquet(target), fresh.select("event_date").distinct()
     )
 
 
@@ -113,17 +115,17 @@ def ingest_product_events(
     target: str,
     checkpoint: str,
     file_glob: str = "*.parquet",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_A_BATCH,
 ):
     """Run the ingest until every delivered file is processed, then stop.
 
+    ``file_glob`` names files in ``source``, or folders of part files.
+
     Returns the finished streaming query. Call again after new files arrive; progress
     resumes from ``checkpoint``.
     """
-    reader = spark.readStream.schema(SCHEMAS["product_events"]).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
+    reader = spark.readStream.schema(SCHEMAS["product_events"]).option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(f"{source}/{file_glob}")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         write_events_batch(batch.sparkSession, batch, target)
@@ -138,15 +140,26 @@ def ingest_product_events(
     return query
 
 
+def source_progress(root: str, source: str) -> str:
+    """Where a job in ``root`` keeps its progress through the files of one source folder."""
+    return f"{root}/checkpoint/{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def read_events(spark: SparkSession, target: str) -> DataFrame:
     """The event table with its declared schema."""
     return spark.read.schema(EVENT_TABLE_SCHEMA).parquet(target).select(*EVENT_COLUMNS)
 
 
-def run_product_events_ingest(spark: SparkSession, base: str, file_glob: str = "product_events*.parquet") -> DataFrame:
-    """Ingest the product event files of folder ``base`` and return the event table."""
-    root = job_dir(spark, "product_events_ingest", base)
-    ingest_product_events(spark, base, f"{root}/table", f"{root}/checkpoint", file_glob)
+def run_product_events_ingest(
+    spark: SparkSession, base: str, file_glob: str = "product_events*.parquet", root: str | None = None
+) -> DataFrame:
+    """Ingest the product event files of folder ``base`` and return the event table.
+
+    The table and the progress lie in ``root``, by default a folder of this job and ``base``
+    that later sessions find again. Give ``root`` to deliver from several folders.
+    """
+    root = root or job_dir(spark, "product_events_ingest", base)
+    ingest_product_events(spark, base, f"{root}/table", source_progress(root, base), file_glob)
     return read_events(spark, f"{root}/table")
 
 

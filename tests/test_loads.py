@@ -118,3 +118,23 @@ def test_append_with_defaults_fills_missing_columns(spark, scratch):
     out = loads.append_with_defaults(spark, rows.drop("org"), loads.REVIEW_INGEST_SCHEMA, loads.review_ingest_defaults(), target)
     got = out.orderBy(F.col("org").asc_nulls_last()).collect()
     assert len(got) == 2 and got[0].source == "review_log" and got[0].loaded_at is not None and got[1].org is None
+
+
+def test_overwriting_one_partition_keeps_the_others(spark, tmp_path):
+    from ledgerlens.sources import save_table
+
+    path = str(tmp_path / "table")
+    save_table(spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"), path, partition_by=["k"])
+    save_table(spark.createDataFrame([(2, "c")], "k int, v string"), path, partition_by=["k"])
+    assert sorted((r.k, r.v) for r in spark.read.parquet(path).collect()) == [(1, "a"), (2, "c")]
+
+
+def test_merges_read_only_partitions_within_the_batch(spark, tmp_path):
+    from ledgerlens.sources.tables import touched_partitions
+
+    path = str(tmp_path / "table")
+    spark.range(100).selectExpr("id", "id % 10 as day").write.partitionBy("day").parquet(path)
+    batch = spark.createDataFrame([(3,), (4,)], "day long")
+    found = touched_partitions(spark.read.parquet(path), batch)
+    assert found.count() == 20
+    assert "PartitionFilters: [isnotnull(day" in found._jdf.queryExecution().executedPlan().toString()

@@ -2,22 +2,25 @@
 
 import re
 
+import pytest
+
 from ledgerlens.plans import card, ops, quality, sales
 from tests.helpers import plan_text
 
 
-def test_extremes_shuffle_no_raw_rows(spark, data_root):
-    text = plan_text(card.run_spend_extremes(spark, str(data_root / "sf0.01")))
-    assert "Subquery" in text and "Window" not in text and "Exchange SinglePartition" in text
+@pytest.mark.parametrize("n", [3, 5, 6, 40])
+def test_extremes_drop_copies_and_limit_each_task_first(spark, data_root, n):
+    text = plan_text(card.run_spend_extremes(spark, str(data_root / "sf0.01"), n=n))
+    assert text.count("WindowGroupLimit") >= 4 and text.count("FileScan") <= 2
     lines = text.splitlines()
     for i, line in enumerate(lines):
         if "Exchange hashpartitioning" in line:
             assert "HashAggregate" in lines[i + 1]
 
 
-def test_large_n_extremes_limit_each_task_first(spark, data_root):
-    text = plan_text(card.run_spend_extremes(spark, str(data_root / "sf0.01"), n=40))
-    assert text.count("WindowGroupLimit") >= 4 and "Partial" in text
+@pytest.mark.parametrize("report", [card.run_top_city_share, ops.run_language_share])
+def test_shares_read_their_table_once(spark, data_root, report):
+    assert plan_text(report(spark, str(data_root / "sf0.01"))).count("FileScan") == 1
 
 
 def test_reconciliation_aggregates_before_every_shuffle(spark, data_root):
@@ -47,9 +50,9 @@ def test_time_windows_run_over_aggregated_rows(spark, data_root):
         assert "HashAggregate" in text[window_at:], text
 
 
-def test_totals_are_scalar_subqueries_not_joins(spark, data_root):
+def test_totals_are_sums_of_grouped_rows_not_joins(spark, data_root):
     text = plan_text(card.run_top_city_share(spark, str(data_root / "sf0.01")))
-    assert "Subquery" in text and "NestedLoopJoin" not in text and "CartesianProduct" not in text
+    assert "Subquery" not in text and "NestedLoopJoin" not in text and "CartesianProduct" not in text
 
 
 def test_scans_read_only_needed_columns(spark, data_root):

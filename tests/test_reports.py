@@ -302,3 +302,24 @@ def test_event_reports_do_not_depend_on_session_time_zone(spark, data_root):
         finally:
             spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert results[0] == results[1] == results[2]
+
+
+def test_channel_effectiveness_of_another_brand(spark):
+    # Made-up answers; the second respondent prefers the surveyed brand without having heard of it.
+    columns = [f.name for f in SCHEMAS["survey_responses"].fields]
+    base = {"heard_before": "Yes", "tried_before": "No", "brand_perception": "Positive", "marketing_channels": "Online"}
+    rows = [
+        base | {"response_id": 1, "respondent_id": 1, "current_brands": "Kryx"},
+        base | {"response_id": 2, "respondent_id": 2, "current_brands": "Zyphor", "heard_before": "No"},
+        base | {"response_id": 3, "respondent_id": 3, "current_brands": "Voltara"},
+    ]
+    answers = spark.createDataFrame([tuple(r.get(c) for c in columns) for r in rows], SCHEMAS["survey_responses"])
+    row = survey.channel_effectiveness(answers, "Kryx").first()
+    assert (row.aware_positive, row.prefers) == (2, 1)
+
+
+def test_city_matrix_sums_to_its_total_with_a_new_card_type(spark):
+    rows = [(1, "A", None, "Gold", "Food", "F", 10), (2, "A", None, "Bronze", "Food", "F", 5), (3, "A", None, None, "Food", "F", 1)]
+    columns = "txn_id long, city string, txn_date date, card_type string, exp_type string, gender string, amount int"
+    row = card.city_card_type_matrix(spark.createDataFrame(rows, columns)).first()
+    assert (row.gold, row.other, row.total) == (10, 6, 16)

@@ -85,3 +85,18 @@ def test_earlier_copy_delivered_late_replaces_stored_copy(spark, scratch):
     write_events_batch(spark, second, target)
     got = sorted((r.user_id, r.received_at.hour) for r in read_events(spark, target).collect())
     assert got == [(1, 3), (2, 4)]
+
+
+def test_streams_read_a_table_stored_as_a_folder(spark, data_root, tmp_path):
+    from ledgerlens.streaming import engagement, ingest
+
+    base = str(data_root / "sf0.001")
+    folder = str(tmp_path / "tables")
+    spark.read.parquet(f"{base}/product_events.parquet").repartition(3).write.parquet(f"{folder}/product_events.parquet")
+    for run, name in ((ingest.run_product_events_ingest, "events"), (engagement.run_weekly_engagement, "weeks")):
+        one = run(spark, base, root=str(tmp_path / f"{name}-file"))
+        many = run(spark, folder, root=str(tmp_path / f"{name}-folder"))
+        assert one.count() > 0 and one.exceptAll(many).isEmpty() and many.exceptAll(one).isEmpty()
+        # the same events from another folder add nothing to a table they were delivered to before
+        again = run(spark, folder, root=str(tmp_path / f"{name}-file"))
+        assert again.exceptAll(many).isEmpty() and many.exceptAll(again).isEmpty()
