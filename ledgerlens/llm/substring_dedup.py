@@ -13,7 +13,9 @@ have a twin are sorted:
    fetched, and a suffix sort decides which of its windows are repeated.
 
 Counting combines in each task, so copies and passages found in a large share of the
-documents do not gather in one place.
+documents do not gather in one place. One example of each different surroundings of an
+anchor does: they are sorted in the task that holds the anchor, so the edges of a passage
+that very many different documents quote need memory for some 350 bytes a document there.
 """
 
 from __future__ import annotations
