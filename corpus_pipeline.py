@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,9 +43,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     cut = substring_dedup.remove_repeated_passages(docs, match_bytes=200)
 
     @F.arrow_udf("string")
-    def whole_characters(texts):
-        import pyarrow as pa
-
+    def whole_characters(texts: pa.Array) -> pa.Array:
         return pa.array((text.as_py().decode("utf-8", "ignore") for text in texts), pa.string())
 
     changed = F.size("removed_spans") > 0
