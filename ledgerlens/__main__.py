@@ -50,7 +50,7 @@ def main(argv: list[str] | None = None) -> int:
         result = result.limit(args.rows + 1).toPandas()
         print(result.head(args.rows).to_string(index=False))
         if len(result) > args.rows:
-            print(f"... and more rows; print them with --rows or write all with --output")
+            print("... and more rows; print them with --rows or write all with --output")
     return 0
 
 
