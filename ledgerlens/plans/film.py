@@ -96,6 +96,37 @@ def profit_percent(financials: DataFrame, rate: int = DEFAULT_USD_INR_RATE) -> D
     )
 
 
+def film_catalogue(movies: DataFrame, financials: DataFrame, rate: int = DEFAULT_USD_INR_RATE) -> DataFrame:
+    """Every film with its finances in millions of rupees and its profit percentage.
+
+    Units and currencies are read in any case, and an amount in an unknown unit counts as
+    millions. Should a film have several financial records, the smallest is taken.
+    """
+
+    def inr_millions(amount: str) -> Column:
+        factor = F.lit(Decimal("1"))
+        for name, value in _UNIT_FACTORS.items():
+            factor = F.when(F.lower("_money.unit") == name.lower(), F.lit(value)).otherwise(factor)
+        own = (F.col(f"_money.{amount}") * factor.cast("decimal(10,6)")).cast("decimal(24,8)")
+        inr = F.when(F.lower("_money.currency") == "usd", F.round(own * F.lit(rate), 2)).otherwise(own)
+        return inr.cast("decimal(24,8)")
+
+    records = financials.groupBy("movie_id").agg(
+        F.min(F.struct("budget", "revenue", "unit", "currency")).alias("_money")
+    )
+    films = movies.join(records, "movie_id", "left").select(
+        *(movies[c] for c in [*MOVIE_COLUMNS, "language_id"]),
+        inr_millions("budget").alias("budget_inr_mln"),
+        inr_millions("revenue").alias("revenue_inr_mln"),
+    )
+    # Whole hundredths of a percent by integer division, so that halves round exactly.
+    profit = F.col("revenue_inr_mln") - F.col("budget_inr_mln")
+    budget = F.nullif(F.abs("budget_inr_mln"), F.lit(Decimal("0")).cast("decimal(24,8)"))
+    hundredths = F.call_function("div", F.abs(profit) * F.lit(20000) + budget, budget * F.lit(2))
+    sign = F.when((profit < 0) != (F.col("budget_inr_mln") < 0), Decimal("-0.01")).otherwise(Decimal("0.01"))
+    return films.withColumn("profit_pct", (hundredths * sign).cast("decimal(38,2)"))
+
+
 def profit_ranking(movies: DataFrame, financials: DataFrame, industry: str = "PROMO") -> DataFrame:
     """Films of one industry by profit in millions of their own currency, highest first."""
     films = movies.filter(F.col("industry") == industry).select("movie_id", "title")

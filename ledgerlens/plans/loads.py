@@ -15,6 +15,7 @@ Output folders come from the caller; nothing here deletes files itself.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,6 +24,7 @@ from pyspark.sql import types as T
 
 from ledgerlens.functions.calendar import fiscal_quarter, fiscal_year, month_start, sunday_week
 from ledgerlens.plans import sales as sales_reports
+from ledgerlens.plans.film import film_catalogue
 from ledgerlens.plans.survey import RESPONSE_COLUMNS, impossible_condition
 from ledgerlens.session import ensure_checkpoint_dir, fresh_dir, job_dir
 from ledgerlens.sources.tables import SCHEMAS, load, load_csv, load_many, touched_partitions
@@ -213,6 +215,48 @@ def write_date_dimension(spark: SparkSession, sales: DataFrame, target: str) ->
     return spark.read.schema(dim.schema).parquet(target)
 
 
+def match_product_codes(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales rows with an unknown product code, with the product code that was meant.
+
+    Codes match if they are equal but for blanks around them and the case of A to Z. Where
+    no product matches, or several do, ``product_code`` is NULL. Exact copies all stay.
+    """
+
+    def bare(code: str) -> Column:
+        return F.translate(F.trim(code), string.ascii_uppercase, string.ascii_lowercase)
+
+    known = products.select("product_code").filter("product_code is not null").distinct()
+    meant = known.groupBy(bare("product_code").alias("_bare")).agg(
+        F.count("*").alias("_products"), F.min("product_code").alias("_code")
+    )
+    unknown = sales.join(known, "product_code", "left_anti").withColumnRenamed("product_code", "stored_code")
+    return unknown.join(meant, bare("stored_code") == F.col("_bare"), "left").select(
+        "date", "stored_code", F.when(F.col("_products") == 1, F.col("_code")).alias("product_code"),
+        "customer_code", "sold_quantity",
+    )
+
+
+def repair_sales_codes(spark: SparkSession, sales: DataFrame, products: DataFrame, target: str, quarantine: str) -> DataFrame:
+    """Write sales rows whose product code could be repaired to the new table ``target``, which
+    ``merge_sales_batch`` takes as a batch, and the others to ``quarantine``; give both."""
+    rows = match_product_codes(sales, products).persist()
+    rows.filter("product_code is not null").write.parquet(target)
+    rows.filter("product_code is null").write.parquet(quarantine)
+    rows.unpersist()
+    return spark.read.schema(rows.schema).parquet(target, quarantine)
+
+
+# ---------------------------------------------------------------- film catalogue
+
+
+def build_film_catalogue(spark: SparkSession, movies: DataFrame, financials: DataFrame, target: str, rejects: str) -> DataFrame:
+    """Write the films with their finances to the new table ``target`` and the financial
+    records that match no film, as stored, to ``rejects``; give the films."""
+    financials.join(movies, "movie_id", "left_anti").write.parquet(rejects)
+    film_catalogue(movies, financials).write.parquet(target)
+    return spark.read.parquet(target)
+
+
 # ---------------------------------------------------------------- card transactions
 
 _CARD_SCHEMA = T.StructType([*SCHEMAS["card_spend"].fields, T.StructField("month", T.DateType())])
@@ -392,6 +436,18 @@ def run_net_sales_build(spark: SparkSession, base: str, target: str | None = Non
     )
 
 
+def run_repair_sales_codes(spark: SparkSession, base: str, target: str | None = None, quarantine: str | None = None) -> DataFrame:
+    folder = fresh_dir(spark, "sales_code_repair")
+    sales, products = load_many(spark, base, "sales_monthly", "sales_products")
+    return repair_sales_codes(spark, sales, products, target or f"{folder}/repaired", quarantine or f"{folder}/quarantine")
+
+
+def run_build_film_catalogue(spark: SparkSession, base: str, target: str | None = None, rejects: str | None = None) -> DataFrame:
+    folder = fresh_dir(spark, "film_catalogue")
+    movies, financials = load_many(spark, base, "movies", "financials")
+    return build_film_catalogue(spark, movies, financials, target or f"{folder}/films", rejects or f"{folder}/rejects")
+
+
 def run_date_dimension(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     target, _ = _targets(spark, "date_dimension", base, target, None)
     return write_date_dimension(spark, load(spark, base, "sales_monthly"), target)
@@ -472,3 +528,30 @@ WHERE time_spent IS NOT NULL AND time_spent >= 0
 """
 
 NET_SALES_BUILD_SQL = sales_reports.NET_SALES_TABLE_SQL
+
+REPAIR_SALES_CODES_SQL = """
+WITH p AS (SELECT DISTINCT product_code, lower(trim(product_code, ' ')) AS bare FROM sales_products WHERE product_code IS NOT NULL),
+m AS (SELECT bare, MIN(product_code) AS code FROM p GROUP BY bare HAVING COUNT(*) = 1)
+SELECT s.date, s.product_code AS stored_code, m.code AS product_code, s.customer_code, s.sold_quantity
+FROM sales_monthly s LEFT JOIN m ON m.bare = lower(trim(s.product_code, ' '))
+WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.product_code = s.product_code)
+"""
+
+FILM_CATALOGUE_SQL = """
+WITH f AS (
+  SELECT movie_id, budget, revenue,
+         CASE lower(unit) WHEN 'billions' THEN 1000000000 WHEN 'thousands' THEN 1000 WHEN 'units' THEN 1 ELSE 1000000 END AS factor,
+         COALESCE(lower(currency) = 'usd', false) AS usd
+  FROM financials
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY movie_id ORDER BY budget NULLS FIRST, revenue NULLS FIRST, unit NULLS FIRST, currency NULLS FIRST) = 1
+),
+x AS (  -- amounts in hundred-millionths of a million rupees
+  SELECT movie_id,
+         CASE WHEN usd THEN (CAST(budget * 100 AS HUGEINT) * factor * 77 + 500000) // 1000000 * 1000000 ELSE CAST(budget * 100 AS HUGEINT) * factor END AS b,
+         CASE WHEN usd THEN (CAST(revenue * 100 AS HUGEINT) * factor * 77 + 500000) // 1000000 * 1000000 ELSE CAST(revenue * 100 AS HUGEINT) * factor END AS r
+  FROM f
+)
+SELECT m.*, CAST(b AS DECIMAL(38,0)) * 0.00000001 AS budget_inr_mln, CAST(r AS DECIMAL(38,0)) * 0.00000001 AS revenue_inr_mln,
+       CAST(sign(r - b) * ((abs(r - b) * 20000 + b) // NULLIF(2 * b, 0)) AS DECIMAL(36,0)) * 0.01 AS profit_pct
+FROM movies m LEFT JOIN x ON x.movie_id = m.movie_id
+"""

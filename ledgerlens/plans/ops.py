@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.calendar import sunday_week, utc_date, week_start
@@ -30,6 +30,14 @@ SENT_ACTIONS = ["sent_weekly_digest", "sent_reengagement_email"]
 OPEN_ACTION = "email_open"
 CLICK_ACTION = "email_clickthrough"
 
+# Events of the sign-up flow, in order, and the funnel column that counts their users.
+SIGNUP_STEPS = {
+    "create_user": "created",
+    "enter_email": "entered_email",
+    "enter_info": "entered_info",
+    "complete_signup": "completed",
+}
+
 
 def _date(d: str | dt.date) -> dt.date:
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(d)
@@ -146,6 +154,31 @@ def user_growth(events: DataFrame) -> DataFrame:
     return weekly.withColumn("cumulative_users", F.sum("new_users").over(w).cast("long"))
 
 
+def signup_funnel(events: DataFrame) -> DataFrame:
+    """Per sign-up week, the users who reached each step of the sign-up flow.
+
+    A user counts in the week of their earliest 'create_user' row and reaches a step with any
+    row of it, in whatever order. Rows without a user are left out.
+    """
+
+    def reached(step: str) -> Column:
+        return F.coalesce(F.bool_or(F.col("event_name") == step), F.lit(False))
+
+    users = (
+        events.filter((F.col("event_type") == "signup_flow") & F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(
+            F.min(F.when(F.col("event_name") == "create_user", F.col("occurred_at"))).alias("created_at"),
+            *(reached(step).alias(step) for step in SIGNUP_STEPS),
+        )
+        .filter("create_user")
+    )
+    weekly = users.groupBy(week_start(utc_date("created_at")).alias("week_start")).agg(
+        *(F.count_if(F.col(step)).alias(name) for step, name in SIGNUP_STEPS.items())
+    )
+    return weekly.withColumn("completion_pct", F.lit(100.0) * F.col("completed") / F.col("created"))
+
+
 def cohort_retention(events: DataFrame, year: int = 2024, week: int = 5, offset: int = 1) -> DataFrame:
     """For users who completed signup in (year, week): the number of distinct weeks with
     engagement (1 when none) and whether they engaged ``offset`` weeks after signing up.
@@ -205,6 +238,49 @@ def email_rates(email_log: DataFrame) -> DataFrame:
     )
 
 
+def email_outcomes(email_log: DataFrame) -> DataFrame:
+    """Each distinct sent email with its first open and its first click.
+
+    An open or click belongs to the user's latest send at or before it, to each of them if
+    several share that time. The latest send is looked for within a user's day first and then
+    among the latest sends of earlier days, so one very active account is spread over tasks.
+    """
+    sent = F.col("action").isin(SENT_ACTIONS)
+    log = email_log.select("user_id", "occurred_at", "action", "user_type").dropDuplicates()
+    log = log.withColumn("_day", utc_date("occurred_at"))
+    so_far = Window.partitionBy("user_id", "_day").orderBy("occurred_at")
+    so_far = so_far.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    answers = [
+        F.min(F.when(F.col("action") == action, F.col("occurred_at"))).alias(name)
+        for action, name in ((OPEN_ACTION, "opened_at"), (CLICK_ACTION, "clicked_at"))
+    ]
+    same_day = (
+        log.withColumn("sent_at", F.max(F.when(sent, F.col("occurred_at"))).over(so_far))
+        .groupBy("user_id", "_day", "sent_at")
+        .agg(*answers)
+    )
+    before_first = F.col("sent_at").isNull()
+    days = same_day.groupBy("user_id", "_day").agg(
+        F.max("sent_at").alias("_latest"),
+        F.min(F.when(before_first, F.col("opened_at"))).alias("opened_at"),
+        F.min(F.when(before_first, F.col("clicked_at"))).alias("clicked_at"),
+    )
+    earlier = Window.partitionBy("user_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    later_day = days.select("user_id", F.max("_latest").over(earlier).alias("sent_at"), "opened_at", "clicked_at")
+    outcomes = (
+        same_day.drop("_day")
+        .unionByName(later_day)
+        .groupBy("user_id", "sent_at")
+        .agg(F.min("opened_at").alias("opened_at"), F.min("clicked_at").alias("clicked_at"))
+    )
+    return (
+        log.filter(sent)
+        .withColumnRenamed("occurred_at", "sent_at")
+        .join(outcomes, ["user_id", "sent_at"], "left")
+        .select("user_id", "sent_at", "action", "user_type", "opened_at", "clicked_at")
+    )
+
+
 # ---------------------------------------------------------------- jobs on a folder of tables
 
 
@@ -248,6 +324,14 @@ def run_user_growth(spark: SparkSession, base: str) -> DataFrame:
     return user_growth(_events(spark, base))
 
 
+def run_signup_funnel(spark: SparkSession, base: str) -> DataFrame:
+    return signup_funnel(load(spark, base, "product_events"))
+
+
+def run_email_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    return email_outcomes(load(spark, base, "email_events"))
+
+
 def run_cohort_retention(spark: SparkSession, base: str, year: int = 2024, week: int = 5, offset: int = 1) -> DataFrame:
     return cohort_retention(_events(spark, base), year, week, offset)
 
@@ -337,3 +421,33 @@ DEVICE_ENGAGEMENT_SQL = f"""
 SELECT {_YEAR} AS year, {_WEEK} AS week, device, COUNT(DISTINCT user_id) AS engaged_users
 FROM product_events WHERE event_type = 'engagement' GROUP BY 1, 2, 3
 """
+
+SIGNUP_FUNNEL_SQL = """
+WITH u AS (
+  SELECT user_id, MIN(occurred_at) FILTER (WHERE event_name = 'create_user') AS created_at,
+         COUNT(*) FILTER (WHERE event_name = 'create_user') AS a, COUNT(*) FILTER (WHERE event_name = 'enter_email') AS b,
+         COUNT(*) FILTER (WHERE event_name = 'enter_info') AS c, COUNT(*) FILTER (WHERE event_name = 'complete_signup') AS d
+  FROM product_events WHERE event_type = 'signup_flow' AND user_id IS NOT NULL GROUP BY user_id
+)
+SELECT CAST(created_at AS DATE) - CAST(dayofweek(created_at) AS INTEGER) AS week_start, COUNT(*) AS created,
+       COUNT(*) FILTER (WHERE b > 0) AS entered_email, COUNT(*) FILTER (WHERE c > 0) AS entered_info,
+       COUNT(*) FILTER (WHERE d > 0) AS completed, 100.0 * COUNT(*) FILTER (WHERE d > 0) / CAST(COUNT(*) AS DOUBLE) AS completion_pct
+FROM u WHERE a > 0 GROUP BY 1
+"""
+
+EMAIL_OUTCOMES_SQL = """
+WITH sends AS (
+  SELECT DISTINCT user_id, occurred_at AS sent_at, action, user_type FROM email_events
+  WHERE action IN ('sent_weekly_digest', 'sent_reengagement_email')
+),
+answers AS (
+  SELECT e.user_id, e.occurred_at, e.action, MAX(s.sent_at) AS sent_at
+  FROM email_events e JOIN sends s ON s.user_id = e.user_id AND s.sent_at <= e.occurred_at
+  WHERE e.action IN ('email_open', 'email_clickthrough') GROUP BY ALL
+)
+SELECT s.user_id, s.sent_at, s.action, s.user_type,
+       MIN(a.occurred_at) FILTER (WHERE a.action = 'email_open') AS opened_at,
+       MIN(a.occurred_at) FILTER (WHERE a.action = 'email_clickthrough') AS clicked_at
+FROM sends s LEFT JOIN answers a ON a.user_id = s.user_id AND a.sent_at = s.sent_at
+GROUP BY ALL
+"""

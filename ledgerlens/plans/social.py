@@ -5,12 +5,13 @@ Inputs:
 * ``users``      -- user_id, username, created_at (registration time, may be NULL)
 * ``photos``     -- photo_id, image_url, user_id (the owner)
 * ``likes``      -- user_id (the liker), photo_id; a pair may repeat and counts once
+* ``comments``   -- user_id (the writer), photo_id; every row is a comment
 * ``photo_tags`` -- photo_id, tag
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.ranking import top_n
@@ -76,3 +77,61 @@ def bots(users: DataFrame, photos: DataFrame, likes: DataFrame) -> DataFrame:
     """Users who liked every photo, with the number of photos they liked."""
     covered = covers_all(likes, "user_id", "photo_id", photos, covered="liked")
     return covered.join(users.select("user_id", "username"), "user_id").select("user_id", "username", "liked")
+
+
+def _likes_and_comments(likes: DataFrame, comments: DataFrame, by: list[str]) -> DataFrame:
+    """Numbers of distinct likes and of comments for each value of ``by``."""
+    liked = likes.select("user_id", "photo_id").distinct().select(*by, F.lit(1).alias("_like"), F.lit(0).alias("_comment"))
+    both = liked.unionByName(comments.select(*by, F.lit(0).alias("_like"), F.lit(1).alias("_comment")))
+    return both.groupBy(*by).agg(F.sum("_like").alias("likes"), F.sum("_comment").alias("comments"))
+
+
+def tag_engagement(tags: DataFrame, photo_tags: DataFrame, likes: DataFrame, comments: DataFrame) -> DataFrame:
+    """Photos, likes and comments of every tag in ``tags``, in total and per photo.
+
+    A photo counts in full for each of its tags. Likes without a user don't count.
+    """
+    per_photo = _likes_and_comments(likes.filter("user_id is not null"), comments, ["photo_id"])
+    per_tag = (
+        photo_tags.select("photo_id", "tag")
+        .distinct()
+        .join(per_photo, "photo_id", "left")
+        .groupBy("tag")
+        .agg(F.count("*").alias("photos"), F.sum("likes").alias("likes"), F.sum("comments").alias("comments"))
+    )
+    counts = tags.select("tag").filter("tag is not null").distinct().join(per_tag, "tag", "left").fillna(0)
+
+    def per_photo_of(total: str) -> Column:
+        return F.try_divide(F.col(total).cast("double"), F.col("photos").cast("double"))
+
+    return counts.select(
+        F.col("tag").alias("tag_name"), "photos", "likes", "comments",
+        per_photo_of("likes").alias("likes_per_photo"), per_photo_of("comments").alias("comments_per_photo"),
+    )
+
+
+def user_activity(users: DataFrame, photos: DataFrame, likes: DataFrame, comments: DataFrame) -> DataFrame:
+    """What every user posted, gave and received, and whether they liked every photo.
+
+    Likes and comments of unknown users don't count; those on one's own photos do.
+    """
+    known = users.select("user_id").distinct()
+    likes, comments = (x.join(known, "user_id", "left_semi") for x in (likes, comments))
+    given = _likes_and_comments(likes, comments, ["user_id"])
+    owned = photos.select("photo_id", "user_id").distinct()
+    posted = (
+        owned.join(_likes_and_comments(likes, comments, ["photo_id"]), "photo_id", "left")
+        .groupBy("user_id")
+        .agg(F.count("*").alias("photos"), F.sum("likes").alias("likes_received"), F.sum("comments").alias("comments_received"))
+    )
+    counts = ["photos", "likes_given", "likes_received", "comments_given", "comments_received"]
+    every = photos.agg(F.count_distinct("photo_id")).scalar()
+    return (
+        users.select("user_id", "username")
+        .distinct()
+        .join(given.withColumnsRenamed({"likes": "likes_given", "comments": "comments_given"}), "user_id", "left")
+        .join(posted, "user_id", "left")
+        .fillna(0, counts)
+        .select("user_id", "username", *counts)
+        .withColumn("liked_every_photo", (every > 0) & (F.col("likes_given") == every))
+    )

@@ -95,6 +95,25 @@ SCHEMAS: dict[str, T.StructType] = {
         ("user_id", _L), ("occurred_at", _TS), ("event_type", _S), ("event_name", _S),
         ("location", _S), ("device", _S), ("user_type", _I), ("received_at", _TS),
     ),
+    "email_events": _schema(("user_id", _L), ("occurred_at", _TS), ("action", _S), ("user_type", _I)),
+    # film catalogue
+    "movies": _schema(
+        ("movie_id", _L), ("title", _S), ("industry", _S), ("release_year", _I),
+        ("imdb_rating", T.DecimalType(3, 1)), ("studio", _S), ("language_id", _L),
+    ),
+    "financials": _schema(
+        ("movie_id", _L), ("budget", T.DecimalType(10, 2)), ("revenue", T.DecimalType(10, 2)),
+        ("unit", _S), ("currency", _S),
+    ),
+    "actors": _schema(("actor_id", _L), ("name", _S), ("birth_year", _I)),
+    "movie_actor": _schema(("movie_id", _L), ("actor_id", _L)),
+    "languages": _schema(("language_id", _L), ("name", _S)),
+    # social network
+    "users": _schema(("user_id", _L), ("username", _S), ("created_at", _TS)),
+    "photos": _schema(("photo_id", _L), ("image_url", _S), ("user_id", _L)),
+    "likes": _schema(("user_id", _L), ("photo_id", _L)),
+    "comments": _schema(("user_id", _L), ("photo_id", _L)),
+    "photo_tags": _schema(("photo_id", _L), ("tag", _S)),
     # shared order-processing tables, from which the social and film catalogues are derived
     "region": _schema(("r_regionkey", _I), ("r_name", _S)),
     "nation": _schema(("n_nationkey", _I), ("n_name", _S), ("n_regionkey", _I)),
