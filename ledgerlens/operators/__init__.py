@@ -2,8 +2,8 @@
 
 from ledgerlens.operators.ids import assign_consecutive_ids
 from ledgerlens.operators.quality import column_rule_violations, duplicate_keys, duplicate_rows, orphan_keys
-from ledgerlens.operators.ranking import extremes_union, group_extremes, top_n, top_n_per_group
-from ledgerlens.operators.relational import covers_all, exclude_entities, full_outer_distinct
+from ledgerlens.operators.ranking import group_extremes, top_n, top_n_per_group
+from ledgerlens.operators.relational import covers_all, exclude_entities
 from ledgerlens.operators.shares import conditional_share, share_of_total
 from ledgerlens.operators.temporal import first_crossing, period_growth, rolling_ratio, time_to_nth
 
@@ -15,9 +15,7 @@ __all__ = [
     "duplicate_keys",
     "duplicate_rows",
     "exclude_entities",
-    "extremes_union",
     "first_crossing",
-    "full_outer_distinct",
     "group_extremes",
     "orphan_keys",
     "period_growth",

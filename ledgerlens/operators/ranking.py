@@ -38,9 +38,3 @@ def group_extremes(
         F.max(F.struct(F.col(value), F.col(label))).getField(label).alias(high),
         F.min(F.struct(F.col(value), F.col(label))).getField(label).alias(low),
     )
-
-
-def extremes_union(df: DataFrame, order: Sequence[Column], desc_order: Sequence[Column], n: int) -> DataFrame:
-    """The first ``n`` rows in ``order`` and the first ``n`` in ``desc_order``, each distinct
-    row once. Both sides are top-k plans of at most ``n`` rows."""
-    return df.orderBy(*order).limit(n).union(df.orderBy(*desc_order).limit(n)).distinct()

@@ -30,9 +30,3 @@ def exclude_entities(df: DataFrame, key: str, bad_rows: DataFrame) -> DataFrame:
     """Rows of ``df`` whose ``key`` never occurs among ``bad_rows``: every row of an entity
     with a bad row is removed, good rows included. Keys are expected to be non-NULL."""
     return df.join(bad_rows.select(key).distinct(), key, "left_anti")
-
-
-def full_outer_distinct(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Full outer match on ``on`` with one copy of the key columns and identical output
-    rows collapsed."""
-    return left.join(right, list(on), "full").distinct()

@@ -17,8 +17,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.plans import card, loads, ops, quality, sales, survey
-from ledgerlens.sources.tables import load
+from ledgerlens.plans import card, film, loads, ops, quality, sales, sales_views, social, survey
+from ledgerlens.sources.tables import load, load_many
 from ledgerlens.streaming import run_product_events_ingest, run_weekly_engagement
 
 SALES_TABLES = (
@@ -26,6 +26,16 @@ SALES_TABLES = (
     "pre_invoice_deductions", "post_invoice_deductions",
 )
 
+
+def _over(report: Callable[..., DataFrame], *tables: str) -> Callable[..., DataFrame]:
+    """A report that takes DataFrames, as one over the tables of a folder."""
+
+    def run(spark: SparkSession, base: str, **params) -> DataFrame:
+        return report(*load_many(spark, base, *tables), **params)
+
+    return run
+
+
 REPORTS: dict[str, Callable[..., DataFrame]] = {
     "sales_customer_lookup": sales.run_customer_lookup,
     "sales_product_detail": sales.run_product_detail,
@@ -96,6 +106,40 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "dq_column_rules": quality.run_review_rule_violations,
     "review_surrogate_ids": quality.run_review_surrogate_ids,
     "append_with_defaults": loads.run_append_reviews,
+    "sales_code_repair": loads.run_repair_sales_codes,
+    "sales_views_publish": sales_views.run_publish_sales_views,
+    "signup_funnel": ops.run_signup_funnel,
+    "email_send_outcomes": ops.run_email_outcomes,
+    "ops_email_rates": _over(ops.email_rates, "email_events"),
+    "social_oldest_users": _over(social.oldest_users, "users"),
+    "social_never_posted": _over(social.never_posted, "users", "photos"),
+    "social_most_liked": _over(social.most_liked, "users", "photos", "likes"),
+    "social_top_tags": _over(social.top_tags, "photo_tags"),
+    "social_signup_weekday": _over(social.signup_weekday, "users"),
+    "social_posts_per_user": _over(social.posts_per_user, "users", "photos"),
+    "social_bots": _over(social.bots, "users", "photos", "likes"),
+    "social_user_activity": _over(social.user_activity, "users", "photos", "likes", "comments"),
+    "film_catalogue_build": loads.run_build_film_catalogue,
+    "film_currency_convert": _over(film.currency_convert, "financials"),
+    "film_unit_normalise": _over(film.unit_normalise, "financials"),
+    "film_profit_percent": _over(film.profit_percent, "financials"),
+    "film_profit_ranking": _over(film.profit_ranking, "movies", "financials"),
+    "film_language_counts": _over(film.language_counts, "movies", "languages"),
+    "film_revenue_by_language": _over(film.revenue_by_language, "movies", "languages", "financials"),
+    "film_cast_list": _over(film.cast_list, "movies", "actors", "movie_actor"),
+    "film_filmography": _over(film.filmography, "movies", "actors", "movie_actor"),
+    "film_actor_age_band": _over(film.actor_age_band, "actors"),
+    "film_profitable_low_rated": _over(film.profitable_low_rated, "movies", "financials"),
+    "film_recent_high_profit": _over(film.recent_high_profit, "movies", "financials"),
+    "film_year_pattern": _over(film.year_pattern, "movies"),
+    "film_missing_values": _over(film.missing_values, "movies"),
+    "film_rating_extremes": _over(film.rating_extremes, "movies"),
+    "film_rating_vs_mean": _over(film.rating_vs_mean, "movies"),
+    "film_rating_equals_any": _over(film.rating_equals_any, "movies"),
+    "film_rating_above_any": _over(film.rating_above_any, "movies"),
+    "film_with_financials": _over(film.with_financials, "movies", "financials"),
+    "film_financials_full_match": _over(film.financials_full_match, "movies", "financials"),
+    "film_actor_counts": _over(film.actor_counts, "movies", "actors", "movie_actor"),
 }
 
 
