@@ -135,7 +135,8 @@ def near_duplicates(
     ensure_checkpoint_dir(docs.sparkSession)
     prints = with_fingerprint(docs.select(id_col, text_col), shingle_words, text_col).drop(text_col).checkpoint()
     classes = prints.groupBy("fingerprint").agg(F.min(id_col).alias("first_id"))
-    components = connected_components(fingerprint_links(classes.select("fingerprint"), max_bits))
+    links = fingerprint_links(classes.select("fingerprint"), max_bits).checkpoint()  # read several times below
+    components = connected_components(links)
     linked = components.join(classes, F.col("node") == F.col("fingerprint"))
     names = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = components.join(names, "component").select(F.col("node").alias("fingerprint"), "component_id")
