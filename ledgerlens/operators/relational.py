@@ -1,8 +1,7 @@
-"""Relational patterns: division, entity exclusion and de-duplicated outer matches."""
+"""Relational patterns: division and entity exclusion."""
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
