@@ -4,7 +4,8 @@ A text is cut into paragraphs and each paragraph's digest is added to three cell
 invertible Bloom lookup table. Subtracting the tables of two versions cancels all they
 share. A cell with a single digest left gives it away; taking it out of its other cells
 frees more, until all differing digests are recovered. If that fails the table was too
-small for the difference, and a larger one is tried.
+small for the difference. It still tells about how large the difference is, so a table of
+the right size follows, and differences too large for that are counted digest by digest.
 
 Only built-in Spark functions run here, and documents never leave their row.
 """
@@ -17,8 +18,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CELLS = 24  # of the fingerprint; a multiple of three
-RETRIES = [96, 384, 1536]
-WORDS_CHARS = 96  # texts are cut into about one paragraph for each so many of their characters, up to some 30
+LARGE_CELLS = 96  # of the table for differences that the fingerprint's is too small for
+LARGE_HOLDS = 64  # differing digests; tables fuller than two thirds rarely peel
+PARAGRAPH_WORDS = 8  # on average
+CONTEXT_WORDS = 3  # whose hash decides whether a paragraph ends
+LONGEST_WORD = 32  # characters; longer ones are text written without blanks
 
 
 def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -30,20 +34,23 @@ def paragraph_digests(text: Column) -> Column:
     """The digests of a text's distinct paragraphs (array<long>).
 
     Real line breaks are too few in some texts and too many in others, so a paragraph ends
-    after a pair of words whose hash says so. Then an insertion or deletion changes only the
-    paragraphs it touches. The expected number is 16 to 32 at any length; in short texts
-    every word is one. An empty text has none.
+    after a few words whose hash says so. The rule looks at nothing else, so an edit changes
+    only the paragraphs it touches, however long the text is. Where a text has no blanks,
+    its characters are the words. An empty text has none.
     """
-    every = F.pow(F.lit(2), F.greatest(F.lit(0), F.floor(F.log2(F.length(text) / WORDS_CHARS)))).cast("long")
 
-    def mark(known: Column) -> Column:
+    def single(words: Column) -> Column:
+        characters = F.transform(words, lambda w: F.when(F.length(w) > LONGEST_WORD, F.split(w, "")).otherwise(F.array(w)))
+        return F.when(F.exists(words, lambda w: F.length(w) > LONGEST_WORD), F.flatten(characters)).otherwise(words)
+
+    def mark(words: Column) -> Column:
         def end(word: Column, i: Column) -> Column:
-            pair = F.xxhash64(word, F.get(known["words"], i - 1))
-            return F.when(F.pmod(pair, known["every"]) == 0, F.concat(word, F.lit("\0"))).otherwise(word)
+            context = F.xxhash64(word, *(F.get(words, i - back) for back in range(1, CONTEXT_WORDS)))
+            return F.when(F.pmod(context, F.lit(PARAGRAPH_WORDS)) == 0, F.concat(word, F.lit("\0"))).otherwise(word)
 
-        return F.array_join(F.transform(known["words"], end), " ")
+        return F.array_join(F.transform(words, end), " ")
 
-    paragraphs = F.split(_bind(F.struct(F.split(text, " ").alias("words"), every.alias("every")), mark), "\0")
+    paragraphs = F.split(_bind(_bind(F.split(text, " "), single), mark), "\0")
     return F.array_distinct(F.transform(F.filter(paragraphs, lambda p: p != ""), lambda p: F.xxhash64(p)))
 
 
@@ -128,12 +135,33 @@ def _difference(a: Column, b: Column, cells: int) -> Column:
     )
 
 
+def _estimated_difference(a: Column, b: Column, surplus: Column, cells: int) -> Column:
+    """About how many digests are in one of two tables only.
+
+    Each adds one to a cell of every third of the table or takes one off, so the squares of
+    the cells' differences sum to their number, but for chance and the ``surplus`` of one side.
+    """
+    third = cells // 3
+    squares = F.aggregate(
+        F.zip_with(a, b, lambda x, y: x["n"] - y["n"]), F.lit(0).cast("long"), lambda total, n: total + n * n
+    )
+    return (squares / 3 - surplus * surplus / third) * third / (third - 1)
+
+
 def likeness(a: Column, b: Column) -> Column:
     """The share of paragraphs that two texts have in common, 0 to 1, from their digests.
 
-    The fingerprint's table is tried first, then larger ones. Two texts without paragraphs
-    are alike. Should even the largest table fail, the texts count as unlike.
+    The fingerprint's table is tried first, then a larger one if the difference seems to fit
+    in it. Differences that no table gives are counted, so the share is exact for any two
+    texts. Two texts without paragraphs are alike.
     """
     total = F.size(a) + F.size(b)
-    differing = F.coalesce(*(_difference(sketch(a, n), sketch(b, n), n) for n in [CELLS, *RETRIES]), total)
+    counted = total - 2 * F.size(F.array_intersect(a, b))
+
+    def compare(tables: Column) -> Column:
+        fits = _estimated_difference(tables["a"], tables["b"], F.size(a) - F.size(b), CELLS) <= LARGE_HOLDS
+        large = _difference(sketch(a, LARGE_CELLS), sketch(b, LARGE_CELLS), LARGE_CELLS)
+        return F.coalesce(_difference(tables["a"], tables["b"], CELLS), F.when(fits, large), counted)
+
+    differing = _bind(F.struct(sketch(a).alias("a"), sketch(b).alias("b")), compare)
     return F.when(total == 0, 1.0).otherwise((total - differing) / total)

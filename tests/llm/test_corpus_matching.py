@@ -159,3 +159,26 @@ def test_version_likeness(spark):
     got = [tuple(r) for r in table.select(likeness, exact).collect()]
     assert [round(a, 9) for a, _ in got] == [1.0, *(round(b, 9) for _, b in got[1:3]), 1.0, 0.0, round(got[5][1], 9)]
     assert got[1][0] > 0.8 and got[2][0] < 0.1
+
+
+def test_likeness_of_long_texts_with_small_edits(spark):
+    pick = random.Random(3)
+    words = [f"w{pick.randrange(5000)}" for _ in range(20_000)]
+    scattered = [f"new{i}" if i % 1000 == 500 else w for i, w in enumerate(words)]
+    end = " ".join(words)[:12_350]  # the longer text has more than 2 ** 7 * 96 characters, the shorter one fewer
+    signs = "".join(chr(0x4E00 + pick.randrange(3000)) for _ in range(5000))  # written without blanks
+    rows = [
+        (" ".join(words), " ".join(scattered)),
+        (end, end[:-120]),
+        (signs, signs[:2500] + "\u4e00" + signs[2500:]),
+        (" ".join(words), " ".join(words[10_000:])),
+        (" ".join(words), " ".join(reversed(words))),
+    ]
+    digests = [version_sketches.paragraph_digests(F.col(c)) for c in ("a", "b")]
+    table = spark.createDataFrame(rows, "a string, b string").select(*(d.alias(c) for d, c in zip(digests, "ab")))
+    likeness = version_sketches.likeness(F.col("a"), F.col("b"))
+    exact = 2 * F.size(F.array_intersect("a", "b")) / (F.size("a") + F.size("b"))
+    got = [tuple(r) for r in table.select(likeness, exact).collect()]
+    assert [round(a, 9) for a, _ in got] == [round(b, 9) for _, b in got]
+    assert min(a for a, _ in got[:3]) > 0.95
+    assert 0.6 < got[3][0] < 0.72 and got[4][0] < 0.1
