@@ -55,9 +55,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold benchmark items."""
-    found = decontamination.find_contaminated(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"]), "left_anti")
+    """Drop documents that hold benchmark items.
+
+    They are found again by their text, as ids can be missing or shared with clean documents.
+    """
+    marked = docs.withColumn("_digest", F.sha2("text", 256))
+    found = decontamination.find_contaminated(marked, read_table(spark, sf_dir, "benchmark"), id_col="_digest")
+    return marked.join(found.select("_digest").distinct(), "_digest", "left_anti").select(*docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
