@@ -29,7 +29,8 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}  # one ends where the next begins
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>"
-    r"|<(script|style|noscript|template|textarea|select|svg|title)\b.*?(?:</\1\s*>|\Z)"
+    r"""|<svg(?![^\s/>])(?:"[^"]*"|'[^']*'|[^>"'])*/>"""  # closed at once, nothing inside
+    r"|<(script|style|noscript|template|textarea|select|svg|title)(?![^\s/>]).*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>""",
     re.S | re.I,
 )

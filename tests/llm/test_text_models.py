@@ -102,6 +102,14 @@ def test_main_text_of_pages(spark):
     assert texts[2] == texts[3] == ""
 
 
+def test_text_after_custom_elements_and_closed_drawings():
+    # A made-up page.
+    page = """<svg-icon name="a"></svg-icon><p>one</p><svg width="9" title="a > b"/><p>two</p><select-box/><p>three</p>
+      <template-card><p>four</p></template-card><svg><path d="M0"/><text>no</text></svg><p>five</p><SVG
+      id=x><text>no</text></SVG><svg/><title>no</title><p>six</p><script>"no"</script>"""
+    assert [b.text for b in html_text.leaf_blocks(page)] == ["one", "two", "three", "four", "five", "six"]
+
+
 def test_block_labels_on_unseen_pages():
     field = html_text.BlockField().fit(html_text.labelled_pages())
     pairs = [(a, b) for blocks, labels in html_text.labelled_pages(200, seed=99) for a, b in zip(field.label(blocks), labels)]
