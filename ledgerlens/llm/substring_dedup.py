@@ -11,16 +11,17 @@ have a twin are sorted:
    occurrences have the same surroundings, all their windows are repeated.
 3. Where surroundings differ, as at the ends of a copied passage, one example of each is
    fetched, and a suffix sort decides which of its windows are repeated.
+4. The edges of a passage that very many documents quote have too many surroundings to be
+   sorted in one task. Their windows are counted one by one over all tasks instead.
 
 Counting combines in each task, so copies and passages found in a large share of the
-documents do not gather in one place. One example of each different surroundings of an
-anchor does: they are sorted in the task that holds the anchor, so the edges of a passage
-that very many different documents quote need memory for some 350 bytes a document there.
+documents do not gather in one place.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 from itertools import chain
 
 import numpy as np
@@ -34,6 +35,7 @@ from ledgerlens.session import ensure_checkpoint_dir
 
 PIECE_BITS = 20  # longer texts are searched in pieces of a million windows
 SORT_BYTES = 4_000_000  # bytes whose suffixes are sorted at a time, if no group is larger
+SORTED_TOGETHER = 10_000  # occurrences of an anchor up to which its surroundings are sorted in one task
 TEXT_KEY = ["_text_hash", "_text_hash_2"]
 
 
@@ -116,6 +118,44 @@ def _repeated_windows(examples: DataFrame, match_bytes: int) -> DataFrame:
     )
 
 
+def _counted_windows(examples: DataFrame, match_bytes: int) -> DataFrame:
+    """The ranges of `_repeated_windows`, found by counting the digests of all windows.
+
+    The digests are cryptographic and have 128 bits, so equal ones mean equal bytes.
+    """
+    names = ["window", "anchor", "around", "times", "nth"]
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, len(batch), 1000):
+                some = batch.slice(i, 1000)
+                sizes = some["windows"].to_numpy()
+                nth = np.concatenate([np.arange(n, dtype=np.int32) for n in sizes])
+                found = [
+                    blake2b(data[j : j + match_bytes], digest_size=16).digest()
+                    for data, n in zip(some["bytes"].to_pylist(), sizes)
+                    for j in range(n)
+                ]
+                repeated = [np.repeat(some[c].to_numpy(), sizes) for c in ("anchor", "around", "times")]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (found, *repeated, nth)], names)
+
+    windows = examples.mapInArrow(digests, "window binary, anchor long, around long, times long, nth int")
+    # an example can come twice, so rows alone don't count
+    twice = (F.min("around") != F.max("around")) | (F.max("times") > 1)
+    repeated = windows.groupBy("window").agg(twice.alias("twice")).where("twice").select("window")
+    nths = F.col("nths")
+    ranges = F.arrays_zip(
+        F.filter(nths, lambda n: ~F.array_contains(nths, n - 1)).alias("first"),
+        F.transform(F.filter(nths, lambda n: ~F.array_contains(nths, n + 1)), lambda n: n + 1).alias("end"),
+    )
+    return (
+        windows.join(repeated, "window")
+        .groupBy("anchor", "around")
+        .agg(F.sort_array(F.collect_set("nth")).alias("nths"))
+        .select("anchor", "around", F.inline(ranges))
+    )
+
+
 def _sort_examples(table: pa.Table, match_bytes: int) -> pa.RecordBatch:
     anchor, around = table["anchor"].to_numpy(), table["around"].to_numpy()
     new = np.append(True, (np.diff(anchor) != 0) | (np.diff(around) != 0))  # an example can come twice
@@ -170,20 +210,20 @@ def remove_repeated_passages(docs: DataFrame, match_bytes: int = 200, text_col:
     run = [*TEXT_KEY, "start", "windows", "place", "anchor", "around"]
     runs = (
         found.join(counts.where("n > 1"), "anchor")
-        .groupBy(*run, (F.col("low") != F.col("high")).alias("differ"))
+        .groupBy(*run, (F.col("low") != F.col("high")).alias("differ"), (F.col("n") > SORTED_TOGETHER).alias("many"))
         .agg(F.count("*").alias("copies"))
         .checkpoint()
     )
 
     differing = runs.where("differ")
     places = (
-        differing.groupBy("anchor", "around")
+        differing.groupBy("anchor", "around", "many")
         .agg(F.sum("copies").alias("times"), F.min(F.struct(*TEXT_KEY, "start", "windows", "place")).alias("at"))
-        .select("anchor", "around", "times", "at.*")
+        .select("anchor", "around", "many", "times", "at.*")
         .groupBy(*TEXT_KEY)
-        .agg(F.collect_list(F.struct("anchor", "around", "times", "start", "windows", "place")).alias("_places"))
+        .agg(F.collect_list(F.struct("anchor", "around", "many", "times", "start", "windows", "place")).alias("_places"))
     )
-    schema = "anchor long, around long, times long, windows int, place int, bytes binary"
+    schema = "anchor long, around long, many boolean, times long, windows int, place int, bytes binary"
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
@@ -198,12 +238,14 @@ def remove_repeated_passages(docs: DataFrame, match_bytes: int = 200, text_col:
                 for p in places.as_py():
                     start = p.pop("start")
                     rows.append(p | {"bytes": data[start : start + p["windows"] + match_bytes - 1]})
-            types = [pa.int64()] * 3 + [pa.int32()] * 2 + [pa.binary()]
-            names = ["anchor", "around", "times", "windows", "place", "bytes"]
+            types = [pa.int64()] * 2 + [pa.bool_(), pa.int64()] + [pa.int32()] * 2 + [pa.binary()]
+            names = ["anchor", "around", "many", "times", "windows", "place", "bytes"]
             yield pa.RecordBatch.from_pylist(rows, pa.schema(list(zip(names, types))))
 
     examples = docs.join(places, TEXT_KEY).mapInArrow(fetch, schema)
-    ranges = _repeated_windows(examples, match_bytes)
+    ranges = _repeated_windows(examples.where("not many"), match_bytes).union(
+        _counted_windows(examples.where("many"), match_bytes)
+    )
     whole = runs.where("not differ").select(*TEXT_KEY, "start", (F.col("start") + F.col("windows")).alias("end"))
     partly = differing.join(ranges, ["anchor", "around"]).select(
         *TEXT_KEY, (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("end")).alias("end")

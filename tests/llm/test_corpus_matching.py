@@ -86,6 +86,30 @@ def test_removed_passages_equal_brute_force(spark):
     assert substring_dedup.remove_repeated_passages(docs.limit(0), match_bytes=40).isEmpty()
 
 
+def test_edges_of_widely_quoted_passages_are_not_sorted_together(spark, monkeypatch):
+    pick = random.Random(5)
+
+    def noise(n):
+        return "".join(pick.choices("abé ", k=n))
+
+    shared = noise(90)
+    texts = [noise(30) + shared[pick.randint(0, 9) : pick.randint(70, 90)] + noise(30) for _ in range(30)]
+    texts += [texts[0], texts[0] + "b", shared + shared]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS).repartition(5)
+    sort, sorted_together = substring_dedup._repeated_windows, []
+
+    def watched(examples, match_bytes):
+        sorted_together.extend(r["count"] for r in examples.groupBy("anchor").count().collect())
+        return sort(examples, match_bytes)
+
+    monkeypatch.setattr(substring_dedup, "_repeated_windows", watched)
+    for most in (4, 0):
+        monkeypatch.setattr(substring_dedup, "SORTED_TOGETHER", most, raising=False)
+        found = substring_dedup.remove_repeated_passages(docs, match_bytes=40).orderBy("doc_id")
+        assert [bytes(r.kept_bytes) for r in found.collect()] == covered(texts, 40)
+        assert max(sorted_together, default=0) <= 4
+
+
 def test_suffix_order_inside_groups():
     data = np.frombuffer(bytes(random.Random(6).choices(b"ab", k=400)), np.uint8)
     starts = np.arange(380)
