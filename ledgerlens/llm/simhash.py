@@ -152,12 +152,16 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int, max_bits: int) -> Data
     All columns stay. Of repeated rows with that id and text one stays; a component whose
     rows all lack an id keeps one of them.
     """
-    found = near_duplicates(docs, shingle_words, max_bits)
+    ensure_checkpoint_dir(docs.sparkSession)
+    prints = with_fingerprint(docs.select("doc_id", "text"), shingle_words).drop("text")
+    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
+    components = connected_components(fingerprint_links(classes.select("fingerprint"), max_bits).checkpoint())
+    # ids can be missing or shared by unrelated texts, so components go by their fingerprints here
     kept = (
-        found.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-        .groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("fingerprint")).alias("unnamed"))
-        .agg(F.min("fingerprint").alias("kept_print"))
-        .select(F.col("component_id").alias("kept_id"), "kept_print")
+        classes.join(components, F.col("fingerprint") == F.col("node"), "left")
+        .groupBy(F.coalesce("component", "fingerprint").alias("component"))
+        .agg(F.min(F.struct(F.col("first_id").isNull().alias("unnamed"), "first_id", "fingerprint")).alias("first"))
+        .select(F.col("first.first_id").alias("kept_id"), F.col("first.fingerprint").alias("kept_print"))
     )
     marked = with_fingerprint(docs, shingle_words)
     return (

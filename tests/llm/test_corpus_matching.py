@@ -58,6 +58,19 @@ def test_near_duplicates_of_odd_rows(spark):
     assert simhash.near_duplicates(docs.limit(0), 3, 3).isEmpty()
 
 
+def test_every_component_keeps_one_document(spark):
+    text, other = "one two three four five six seven", "other words entirely here now"
+    shared_id = spark.createDataFrame([(1, text), (2, text), (1, other), (3, other)], DOCS)
+    assert {tuple(r) for r in simhash.keep_one_of_each(shared_id, 3, 3).collect()} == {(1, text), (1, other)}
+    pick = random.Random(0)
+    words = [f"w{pick.randrange(900)}" for _ in range(3000)]
+    near = [" ".join(words), " ".join([*words[:-1], "end"])]
+    a, b = (simhash.simhash(t.encode(), 3) for t in near)
+    assert 0 < ((a ^ b) & (2**64 - 1)).bit_count() <= 3
+    no_ids = spark.createDataFrame([(None, t) for t in [*near, text]], DOCS)
+    assert simhash.keep_one_of_each(no_ids, 3, 3).count() == 2
+
+
 def covered(texts, length):
     """Bytes to remove, found by comparing all windows."""
     texts = [(t or "").encode() for t in texts]
