@@ -8,18 +8,18 @@ from its place in the profile.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.tables import broadcast_model, read_table
 
 UNDETERMINED = "und"
-PIECE_CHARS = 1_000_000  # n-grams of longer texts are counted piece by piece
+PIECE_CHARS = 1_000_000  # n-grams of longer texts are counted piece by piece, cut at blanks
 
 
 def held_out(id_col: str = "doc_id") -> Column:
@@ -36,8 +36,11 @@ def count_ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
     Case, digits and punctuation don't count; a word's start and end do, as a blank.
     """
     grams, counts = np.empty(0, np.int64), np.empty(0, np.int64)
-    for i in range(0, len(text), PIECE_CHARS):
-        words = re.findall(r"[^\W\d_]+", text[i : i + PIECE_CHARS].lower())
+    end = 0
+    while end < len(text):
+        start, end = end, text.find(" ", end + PIECE_CHARS)
+        end = len(text) if end < 0 else end
+        words = regex.findall(r"\p{L}+", text[start:end].lower())
         if not words:
             continue
         one = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le"), np.uint32).astype(np.int64)
