@@ -68,7 +68,7 @@ def leaf_blocks(page: str) -> list[Block]:
         if not tag:
             continue
         if tag in VOID:
-            parts.append(" ")
+            parts.append("" if tag == "wbr" else " ")  # a place where a long word may break
         elif m[2]:
             if tag not in INLINE:
                 finish()
