@@ -20,10 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.tables import broadcast_model, read_table
+from ledgerlens.session import ensure_checkpoint_dir
 
 THRESHOLD = 0.7  # the score from which a document counts as toxic
 ORDINARY_BYTES, TOXIC_BYTES = 32_768, 1_024  # sizes of the dictionaries
 DICTIONARY_WINDOWS = 20_000  # so many different windows, the most frequent ones, train a dictionary at most
+LABELLED_ROWS = 50_000  # about so many labelled documents are learnt from, if there are more
 CALIBRATION_ROWS = 20_000  # about so many different labelled texts calibrate the score, if there are more
 LEAN = 4.0  # standard deviations by which a window is too frequent in toxic documents to be there by chance
 WINDOW_BYTES = 40  # longer words are cut up
@@ -209,10 +211,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None, text_col: str =
 
 
 def run_score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
-    """Toxicity of every document, learnt from labelled rows that aren't held out."""
+    """Toxicity of every document, learnt from labelled rows that aren't held out.
+
+    Of more than ``LABELLED_ROWS`` labels, about that many are picked by a hash of the id.
+    They are few enough to be sent to all tasks, so no text is shuffled to find its label.
+    """
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    labels = read_table(spark, folder, "labels").where(~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = learn_toxicity(docs.where(~held_out()).join(labels, "doc_id"))
+    labels = read_table(spark, folder, "labels").where(~held_out() & F.col("toxic").isNotNull())
+    labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    share = LABELLED_ROWS / max(labels.count(), LABELLED_ROWS)
+    picked = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).limit(2 * LABELLED_ROWS)
+    ensure_checkpoint_dir(spark)
+    model = learn_toxicity(docs.join(F.broadcast(picked), "doc_id").checkpoint())
     return score_toxicity(docs, model).select(
         "doc_id",
         held_out().alias("held_out"),
