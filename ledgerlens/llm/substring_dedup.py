@@ -34,8 +34,8 @@ from ledgerlens.llm.tables import read_table
 from ledgerlens.session import ensure_checkpoint_dir
 
 PIECE_BITS = 20  # longer texts are searched in pieces of a million windows
-SORT_BYTES = 4_000_000  # bytes whose suffixes are sorted at a time, if no group is larger
-SORTED_TOGETHER = 10_000  # occurrences of an anchor up to which its surroundings are sorted in one task
+SORT_BYTES = 1_000_000  # bytes whose suffixes are sorted at a time; sorting takes some 80 times as much memory
+SORTED_TOGETHER = 2_500  # occurrences of an anchor up to which its surroundings, under a million bytes, are sorted in one task
 TEXT_KEY = ["_text_hash", "_text_hash_2"]
 
 
@@ -207,11 +207,17 @@ def remove_repeated_passages(docs: DataFrame, match_bytes: int = 200, text_col:
     counts = found.groupBy("anchor").agg(
         F.count("*").alias("n"), F.min("around").alias("low"), F.max("around").alias("high")
     )
-    run = [*TEXT_KEY, "start", "windows", "place", "anchor", "around"]
+    repeated = counts.where("n > 1").select(
+        "anchor", (F.col("low") != F.col("high")).alias("differ"), (F.col("n") > SORTED_TOGETHER).alias("many")
+    )
+    # a text and a start determine the rest; grouping by them alone lets Spark split the join at popular anchors
     runs = (
-        found.join(counts.where("n > 1"), "anchor")
-        .groupBy(*run, (F.col("low") != F.col("high")).alias("differ"), (F.col("n") > SORTED_TOGETHER).alias("many"))
-        .agg(F.count("*").alias("copies"))
+        found.join(repeated, "anchor")
+        .groupBy(*TEXT_KEY, "start")
+        .agg(
+            F.count("*").alias("copies"),
+            *(F.first(c).alias(c) for c in ("windows", "place", "anchor", "around", "differ", "many")),
+        )
         .checkpoint()
     )
 
@@ -227,8 +233,11 @@ def remove_repeated_passages(docs: DataFrame, match_bytes: int = 200, text_col:
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
+        types = [pa.int64()] * 2 + [pa.bool_(), pa.int64()] + [pa.int32()] * 2 + [pa.binary()]
+        names = ["anchor", "around", "many", "times", "windows", "place", "bytes"]
+        kinds = pa.schema(list(zip(names, types)))
+        rows = []
         for batch in batches:
-            rows = []
             keys = zip(*(batch.column(c).to_pylist() for c in TEXT_KEY))
             for key, text, places in zip(keys, batch.column(text_col), batch.column("_places")):
                 if key in seen:  # a copy of a text that was read
@@ -238,9 +247,10 @@ def remove_repeated_passages(docs: DataFrame, match_bytes: int = 200, text_col:
                 for p in places.as_py():
                     start = p.pop("start")
                     rows.append(p | {"bytes": data[start : start + p["windows"] + match_bytes - 1]})
-            types = [pa.int64()] * 2 + [pa.bool_(), pa.int64()] + [pa.int32()] * 2 + [pa.binary()]
-            names = ["anchor", "around", "many", "times", "windows", "place", "bytes"]
-            yield pa.RecordBatch.from_pylist(rows, pa.schema(list(zip(names, types))))
+                    if len(rows) == 2_000:
+                        yield pa.RecordBatch.from_pylist(rows, kinds)
+                        rows = []
+        yield pa.RecordBatch.from_pylist(rows, kinds)
 
     examples = docs.join(places, TEXT_KEY).mapInArrow(fetch, schema)
     ranges = _repeated_windows(examples.where("not many"), match_bytes).union(
