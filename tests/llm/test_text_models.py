@@ -71,6 +71,21 @@ def test_languages_of_odd_rows_and_without_profiles(spark, odd_docs):
     assert {r.lang_pred for r in language.identify_languages(odd_docs, nothing).collect()} == {"und"}
 
 
+def test_numbers_are_no_letters():
+    profiles = language.LanguageProfiles({"en": language.count_ngrams("the cat")[0].tolist()}, 50)
+    assert {profiles.identify(text)[0] for text in ("½", "②", "٣ 4 Ⅷ", "_")} == {"und"}
+
+
+def test_long_texts_are_cut_between_words(monkeypatch):
+    def counted():  # runs of up to two letters; longer ones may reach into the next word
+        found = zip(*(x.tolist() for x in language.count_ngrams("the cat and the dog sat on a mat " * 3)))
+        return {gram: n for gram, n in found if gram < 1 << 42}
+
+    whole = counted()
+    monkeypatch.setattr(language, "PIECE_CHARS", 5)
+    assert counted() == whole
+
+
 def test_language_and_quality_on_held_out_rows(spark, data_root):
     folder = str(data_root / "sf0.01")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
@@ -110,6 +125,11 @@ def test_text_after_custom_elements_and_closed_drawings():
     assert [b.text for b in html_text.leaf_blocks(page)] == ["one", "two", "three", "four", "five", "six"]
 
 
+def test_words_with_break_marks_stay_whole():
+    # A made-up page.
+    assert html_text.leaf_blocks("<p>Donau<wbr>dampf<WBR/>schiff<br>fahrt</p>")[0].text == "Donaudampfschiff fahrt"
+
+
 def test_block_labels_on_unseen_pages():
     field = html_text.BlockField().fit(html_text.labelled_pages())
     pairs = [(a, b) for blocks, labels in html_text.labelled_pages(200, seed=99) for a, b in zip(field.label(blocks), labels)]
