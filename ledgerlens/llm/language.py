@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.tables import broadcast_model, read_table
 
 UNDETERMINED = "und"
-PIECE_CHARS = 1_000_000  # n-grams of longer texts are counted piece by piece, cut at blanks
+PIECE_CHARS = 100_000  # n-grams of longer texts are counted piece by piece, cut at blanks
 
 
 def held_out(id_col: str = "doc_id") -> Column:

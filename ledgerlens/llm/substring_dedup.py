@@ -33,8 +33,8 @@ from ledgerlens.llm.suffixes import HashedText, repeated_suffixes
 from ledgerlens.llm.tables import read_table
 from ledgerlens.session import ensure_checkpoint_dir
 
-PIECE_BITS = 20  # longer texts are searched in pieces of a million windows
-SORT_BYTES = 1_000_000  # bytes whose suffixes are sorted at a time; sorting takes some 80 times as much memory
+PIECE_BITS = 17  # longer texts are searched in pieces of so many windows, as a power of two
+SORT_BYTES = 500_000  # bytes whose suffixes are sorted at a time; sorting takes some 80 times as much memory
 SORTED_TOGETHER = 2_500  # occurrences of an anchor up to which its surroundings, under a million bytes, are sorted in one task
 TEXT_KEY = ["_text_hash", "_text_hash_2"]
 
