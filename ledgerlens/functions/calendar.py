@@ -48,6 +48,11 @@ def fiscal_year_bounds(year: int, start_month: int = FISCAL_START_MONTH) -> tupl
     return first, last
 
 
+def fiscal_year_of(day: dt.date, start_month: int = FISCAL_START_MONTH) -> int:
+    """Fiscal year of a Python date, as `fiscal_year` gives it for a column."""
+    return day.year + (start_month > 1 and day.month >= start_month)
+
+
 def sunday_week(date: Column | str) -> Column:
     """Sunday-based week of the calendar year, 0 to 53.
 

@@ -17,12 +17,13 @@ from __future__ import annotations
 
 import string
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.functions.calendar import fiscal_quarter, fiscal_year, month_start, sunday_week
+from ledgerlens.functions.calendar import fiscal_quarter, fiscal_year, fiscal_year_of, month_start, sunday_week
 from ledgerlens.plans import sales as sales_reports
 from ledgerlens.plans.film import film_catalogue
 from ledgerlens.plans.survey import RESPONSE_COLUMNS, impossible_condition
@@ -105,6 +106,61 @@ def merge_distinct(
     overwrite_partitions(merged.checkpoint(eager=True), path, partition_by, layout)
 
 
+def replace_partitions(
+    spark: SparkSession, rows: DataFrame, path: str, partition_by: list[str], touched: list[tuple], layout: list[str]
+) -> None:
+    """Replace the ``touched`` partitions (values of ``partition_by``) of a table by ``rows``.
+
+    Spark's partition-wise overwrite cannot empty a partition. One that gets no rows keeps a
+    single row that is NULL in all other columns; readers skip rows without a key. ``rows``
+    may read the table: they are written to the checkpoint folder first.
+    """
+    ensure_checkpoint_dir(spark)
+    rows = rows.checkpoint(eager=True)
+    filled = {tuple(r) for r in rows.select(*partition_by).distinct().collect()}
+    emptied = [values for values in touched if values not in filled]
+    if emptied:
+        marks = spark.createDataFrame(emptied, rows.select(*partition_by).schema)
+        rows = rows.unionByName(marks, allowMissingColumns=True)
+    overwrite_partitions(rows, path, partition_by, layout)
+
+
+def partitions_of_keys(spark: SparkSession, rows: DataFrame, path: str, key: str, partition: str) -> DataFrame:
+    """Where the table written by `upsert_by_key` may hold the keys of ``rows``: key and partition."""
+    index = spark.read.schema(rows.select(key, partition).schema).parquet(f"{path}_keys")
+    low, high = rows.agg(F.min(key), F.max(key)).first()
+    return index.filter(F.col(key).between(low, high)).join(rows.select(key), key, "left_semi")
+
+
+def read_keyed(spark: SparkSession, path: str, schema: T.StructType, key: str, partition: str, values: list | None = None) -> DataFrame:
+    """The rows of a table written by `upsert_by_key`, of all its partitions or of those in ``values``."""
+    stored = spark.read.schema(schema).parquet(path).filter(F.col(key).isNotNull())
+    return stored if values is None else stored.filter(F.col(partition).isin(values))
+
+
+def upsert_by_key(spark: SparkSession, rows: DataFrame, path: str, key: str, partition: str) -> None:
+    """Store ``rows``, one for each ``key``, in a partitioned table in place of earlier rows of their keys.
+
+    The table ``<path>_keys`` lists the partitions each key has been written to. It is as wide
+    as two columns and sorted by key, and tells which partitions to open; the others are
+    neither read nor written. Its entries are added before the table changes and stay when a
+    key moves to another partition, so a run that broke off can simply be repeated.
+    """
+    layout = [partition, key]
+    if not table_exists(spark, path):
+        rows.select(key, partition).sort(key).write.mode("overwrite").parquet(f"{path}_keys")
+        overwrite_table(rows, path, [partition], layout)
+        return
+    if not table_exists(spark, f"{path}_keys"):
+        read_keyed(spark, path, rows.schema, key, partition).select(key, partition).sort(key).write.parquet(f"{path}_keys")
+    known = partitions_of_keys(spark, rows, path, key, partition)
+    touched = [tuple(r) for r in known.select(partition).union(rows.select(partition)).distinct().collect()]
+    rows.select(key, partition).join(known, [key, partition], "left_anti").sort(key).write.mode("append").parquet(f"{path}_keys")
+    stored = read_keyed(spark, path, rows.schema, key, partition, [values[0] for values in touched])
+    merged = stored.select(*rows.columns).join(rows.select(key), key, "left_anti").unionByName(rows)
+    replace_partitions(spark, merged, path, [partition], touched, layout)
+
+
 def _first_failure(checks: Mapping[str, Column]) -> Column:
     """Name of the first check whose failure condition holds, else NULL."""
     expr = None
@@ -178,15 +234,61 @@ def merge_sales_batch(
     return read_table(spark, target, _FACT_SCHEMA, SALES_FACT_COLUMNS)
 
 
+NET_SALES_LAYOUT = ["fiscal_year", "date", "product_code", "customer_code"]
+
+
 def build_net_sales(
     spark: SparkSession, sales: DataFrame, customers: DataFrame, products: DataFrame, prices: DataFrame,
     pre: DataFrame, post: DataFrame, target: str,
 ) -> DataFrame:
-    """Write the gross-to-net sales table partitioned by fiscal year and read it back."""
+    """Write the gross-to-net sales table partitioned by fiscal year and month and read it back."""
     table = sales_reports.net_sales_table(sales, customers, products, prices, pre, post)
-    overwrite_table(table, target, ["fiscal_year"], ["fiscal_year", "date", "product_code", "customer_code"])
-    schema = table.schema
-    return spark.read.schema(schema).parquet(target).select(*sales_reports.NET_SALES_COLUMNS)
+    overwrite_table(table, target, ["fiscal_year", "date"], NET_SALES_LAYOUT)
+    return read_net_sales(spark, table.schema, target)
+
+
+def read_net_sales(spark: SparkSession, schema: T.StructType, target: str) -> DataFrame:
+    stored = spark.read.schema(schema).parquet(target).select(*sales_reports.NET_SALES_COLUMNS)
+    return stored.filter(F.col("product_code").isNotNull())  # a month without sales keeps an empty row
+
+
+def months_changed(sales: DataFrame, changes: Mapping[str, DataFrame]) -> DataFrame:
+    """The distinct ``date`` values whose net sales depend on changed rows.
+
+    ``changes`` holds the new, corrected and deleted rows of any of 'sales', 'post', 'prices',
+    'pre', 'customers' and 'products'. The first two name their months; for the others it is
+    the months with sales of the product or customer, in the fiscal year if the row has one.
+    """
+    months = []
+    for name, rows in changes.items():
+        if name in ("sales", "post"):
+            months.append(rows.select("date"))
+            continue
+        code = "product_code" if name in ("prices", "products") else "customer_code"
+        keys = [code, "fiscal_year"] if "fiscal_year" in rows.columns else [code]
+        sold = sales.select("date", code, fiscal_year("date").alias("fiscal_year")).distinct()
+        months.append(sold.join(rows.select(*keys).distinct(), keys, "left_semi").select("date"))
+    return reduce(DataFrame.union, months).filter("date is not null").distinct()
+
+
+def update_net_sales(
+    spark: SparkSession, sales: DataFrame, customers: DataFrame, products: DataFrame, prices: DataFrame,
+    pre: DataFrame, post: DataFrame, target: str, changes: Mapping[str, DataFrame],
+) -> DataFrame:
+    """Bring the table of `build_net_sales` up to date after its inputs changed.
+
+    The tables are given as they are now, with the rows that changed since the last build or
+    update in ``changes`` (see `months_changed`). Only the months these rows affect are
+    computed and rewritten, sales and deductions being read for those months alone.
+    """
+    if not changes:
+        raise ValueError("name the changed rows of at least one table")
+    months = [r["date"] for r in months_changed(sales, changes).collect()]
+    now = F.col("date").isin(months)
+    table = sales_reports.net_sales_table(sales.filter(now), customers, products, prices, pre, post.filter(now))
+    touched = [(fiscal_year_of(month), month) for month in months]
+    replace_partitions(spark, table, target, ["fiscal_year", "date"], touched, NET_SALES_LAYOUT)
+    return read_net_sales(spark, table.schema, target)
 
 
 def date_dimension(sales: DataFrame, date_col: str = "date") -> DataFrame:
@@ -263,8 +365,8 @@ _CARD_SCHEMA = T.StructType([*SCHEMAS["card_spend"].fields, T.StructField("month
 
 
 def classify_card(card: DataFrame) -> DataFrame:
-    """Distinct transactions with ``failed_check``: 'amount' (NULL or not above 0) or
-    'conflicting_txn_id' (the txn_id has stored rows that differ), else NULL.
+    """Distinct transactions with ``failed_check``: 'amount' (NULL or not above 0),
+    'conflicting_txn_id' (the txn_id has stored rows that differ) or 'txn_id' (NULL), else NULL.
 
     Copies collapse in each task before the de-duplication shuffle; the per-txn_id count
     then runs over distinct rows.
@@ -275,6 +377,7 @@ def classify_card(card: DataFrame) -> DataFrame:
         {
             "amount": F.col("amount").isNull() | (F.col("amount") <= 0),
             "conflicting_txn_id": versions > 1,
+            "txn_id": F.col("txn_id").isNull(),
         }
     )
     return rows.withColumn("failed_check", failed).withColumn("month", month_start("txn_date"))
@@ -283,38 +386,15 @@ def classify_card(card: DataFrame) -> DataFrame:
 def load_card_spend(spark: SparkSession, card: DataFrame, target: str, quarantine: str) -> DataFrame:
     """Upsert transactions by txn_id into a table partitioned by month.
 
-    Only months holding an incoming transaction, or a stored row of an incoming txn_id,
-    are rewritten; there the incoming row replaces any stored row of its txn_id.
+    Only months holding an incoming transaction, or a stored row of an incoming txn_id, are
+    read and rewritten; there the incoming row replaces any stored row of its txn_id.
     """
     classified = classify_card(card).persist()
     merge_distinct(spark, classified.filter(F.col("failed_check").isNotNull()), quarantine, ["month"])
-    incoming = classified.filter(F.col("failed_check").isNull()).drop("failed_check")
-    layout = ["month", "txn_id"]
-    if not table_exists(spark, target):
-        overwrite_table(incoming, target, ["month"], layout)
-    else:
-        stored = spark.read.schema(_CARD_SCHEMA).parquet(target)
-        ids = incoming.select("txn_id")
-        touched = (
-            incoming.select("month")
-            .union(stored.select("txn_id", "month").join(ids, "txn_id", "left_semi").select("month"))
-            .distinct()
-        )
-        kept = touched_partitions(stored, touched).join(ids, "txn_id", "left_anti")
-        merged = kept.select(*CARD_COLUMNS, "month").unionByName(incoming.select(*CARD_COLUMNS, "month"))
-        ensure_checkpoint_dir(spark)
-        merged = merged.checkpoint(eager=True)
-        # A month whose only transactions moved to another month would keep its stale
-        # rows under a partition-wise overwrite; that rare case rewrites the whole table.
-        emptied = touched.join(merged.select("month").distinct(), "month", "left_anti").limit(1).count()
-        if emptied:
-            rest = stored.join(touched, "month", "left_anti")
-            whole = rest.select(*CARD_COLUMNS, "month").unionByName(merged).checkpoint(eager=True)
-            overwrite_table(whole, target, ["month"], layout)
-        else:
-            overwrite_partitions(merged, target, ["month"], layout)
+    incoming = classified.filter(F.col("failed_check").isNull()).select(*CARD_COLUMNS, "month")
+    upsert_by_key(spark, incoming, target, "txn_id", "month")
     classified.unpersist()
-    return read_table(spark, target, _CARD_SCHEMA, [*CARD_COLUMNS, "month"])
+    return read_keyed(spark, target, _CARD_SCHEMA, "txn_id", "month").select(*CARD_COLUMNS, "month")
 
 
 # ---------------------------------------------------------------- survey

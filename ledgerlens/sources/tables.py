@@ -95,6 +95,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("user_id", _L), ("occurred_at", _TS), ("event_type", _S), ("event_name", _S),
         ("location", _S), ("device", _S), ("user_type", _I), ("received_at", _TS),
     ),
+    "sales_deliveries": _schema(
+        ("line_id", _L), ("delivery_no", _I), ("date", T.DateType()), ("product_code", _S), ("customer_code", _L),
+        ("sold_quantity", _L),
+    ),
     "email_events": _schema(("user_id", _L), ("occurred_at", _TS), ("action", _S), ("user_type", _I)),
     # film catalogue
     "movies": _schema(
