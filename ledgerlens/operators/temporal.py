@@ -101,3 +101,17 @@ def rolling_ratio(
             ),
         }
     )
+
+
+def latest_before(df: DataFrame, history: DataFrame, by: Sequence[str], on: str, values: Sequence[str], prefix: str = "last_") -> DataFrame:
+    """Add to each row the ``values`` of the latest ``history`` row with equal ``by`` and an
+    earlier ``on``, and that row's ``on``, named with ``prefix``; NULL where there is none.
+
+    Both sides are sorted together once, so no row is paired with more than one of the other
+    side. Aggregate ``df`` first if many of its rows share their ``by`` values.
+    """
+    past = history.select(*by, on, F.struct(on, *values).alias("_past"))
+    both = df.withColumn("_asked", F.lit(1)).unionByName(past, allowMissingColumns=True)
+    order = Window.partitionBy(*by).orderBy(on, F.col("_asked").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = both.withColumn("_past", F.last("_past", ignorenulls=True).over(order)).filter("_asked = 1")
+    return found.select(*df.columns, *(F.col("_past").getField(c).alias(f"{prefix}{c}") for c in [*values, on]))

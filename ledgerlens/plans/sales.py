@@ -608,7 +608,7 @@ def run_product_search(spark: SparkSession, base: str, pattern: str = "%Mouse%",
 
 _FY = "CAST(year(s.date + INTERVAL 4 MONTH) AS INTEGER)"
 
-_NET_LINES_SQL = f"""
+NET_LINES_SQL = f"""
 l AS (
   SELECT s.date, {_FY} AS fiscal_year, s.product_code, s.customer_code, c.market, c.region, c.customer,
          p.product, p.variant, s.sold_quantity, g.gross_price,
@@ -703,7 +703,7 @@ JOIN pre_invoice_deductions pre ON pre.customer_code = s.customer_code AND pre.f
 """
 
 NET_SALES_TABLE_SQL = f"""
-WITH {_NET_LINES_SQL}
+WITH {NET_LINES_SQL}
 SELECT date, fiscal_year, product_code, customer_code, market, region, product, variant, sold_quantity,
        gross_price, CAST(gt AS DECIMAL(38,2)) AS gross_price_total, pre_pct AS pre_invoice_discount_pct,
        CAST(gt * CAST(1 - pre_pct AS DECIMAL(6,4)) AS DECIMAL(38,6)) AS net_invoice_sales,
@@ -713,7 +713,7 @@ FROM n
 """
 
 TOP_MARKETS_SQL = f"""
-WITH {_NET_LINES_SQL}
+WITH {NET_LINES_SQL}
 SELECT market,
        CAST(CAST(ROUND(SUM(net), 2) AS DECIMAL(30,2)) * CAST(0.000001 AS DECIMAL(7,6)) AS DECIMAL(38,8)) AS net_sales_mln
 FROM n WHERE fiscal_year = 2021
@@ -723,7 +723,7 @@ LIMIT 5
 """
 
 TOP_PRODUCTS_SQL = f"""
-WITH {_NET_LINES_SQL}
+WITH {NET_LINES_SQL}
 SELECT product,
        CAST(ROUND(CAST(SUM(net) AS DECIMAL(31,10)) * CAST(0.000001 AS DECIMAL(7,6)), 2) AS DECIMAL(38,2)) AS net_sales_mln
 FROM n WHERE fiscal_year = 2021
@@ -733,7 +733,7 @@ LIMIT 5
 """
 
 TOP_CUSTOMERS_SQL = f"""
-WITH {_NET_LINES_SQL}
+WITH {NET_LINES_SQL}
 SELECT customer,
        CAST(CAST(ROUND(SUM(net), 2) AS DECIMAL(30,2)) * CAST(0.000001 AS DECIMAL(7,6)) AS DECIMAL(38,8)) AS net_sales_mln
 FROM n WHERE fiscal_year = 2021
@@ -743,7 +743,7 @@ LIMIT 5
 """
 
 REGION_SHARE_SQL = f"""
-WITH {_NET_LINES_SQL},
+WITH {NET_LINES_SQL},
 a AS (
   SELECT region, customer,
          CAST(ROUND(CAST(SUM(net) AS DECIMAL(31,10)) * CAST(0.000001 AS DECIMAL(7,6)), 2) AS DECIMAL(38,2)) AS net_sales_mln
@@ -819,7 +819,7 @@ SELECT * FROM sales_products WHERE product ILIKE '%Mouse%' ESCAPE '\'
 """
 
 NET_WATERFALL_SQL = f"""
-WITH {_NET_LINES_SQL},
+WITH {NET_LINES_SQL},
 a AS (
   SELECT fiscal_year, region, SUM(gt) AS g, SUM(gt * CAST(1 - pre_pct AS DECIMAL(6,4))) AS ni, SUM(net) AS ns
   FROM n GROUP BY fiscal_year, region
