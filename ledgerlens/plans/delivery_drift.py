@@ -33,7 +33,7 @@ def store_summaries(spark: SparkSession, deliveries: DataFrame, target: str) ->
     """Append the summaries of deliveries that have none at ``target`` yet, and return all of them."""
     if table_exists(spark, target):
         stored = spark.read.schema(SUMMARY_SCHEMA).parquet(target)
-        deliveries = deliveries.join(F.broadcast(stored.select("delivery_no")), "delivery_no", "left_anti")
+        deliveries = deliveries.join(stored.select("delivery_no"), "delivery_no", "left_anti")
     summarise_deliveries(deliveries).coalesce(1).write.mode("append").parquet(target)
     return spark.read.schema(SUMMARY_SCHEMA).parquet(target)
 

@@ -17,9 +17,23 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.plans import card, film, loads, ops, quality, sales, sales_views, social, survey
+from ledgerlens.plans import (
+    card,
+    delivery_drift,
+    film,
+    loads,
+    ops,
+    quality,
+    restatements,
+    sales,
+    sales_totals,
+    sales_views,
+    social,
+    survey,
+    user_weeks,
+)
 from ledgerlens.sources.tables import load, load_many
-from ledgerlens.streaming import run_product_events_ingest, run_weekly_engagement
+from ledgerlens.streaming import run_email_returns, run_product_events_ingest, run_weekly_engagement
 
 SALES_TABLES = (
     "sales_monthly", "sales_customers", "sales_products", "gross_prices",
@@ -57,6 +71,9 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "sales_product_search": sales.run_product_search,
     "sales_net_waterfall": sales.run_net_waterfall,
     "sales_top_discount_customers": sales.run_top_discount_customers,
+    "sales_restatements": restatements.run_sales_restatements,
+    "sales_total_levels": sales_totals.run_total_levels,
+    "sales_missing_prices": sales_totals.run_missing_prices,
     "sales_fact_load": loads.run_sales_fact_load,
     "sales_net_sales_build": loads.run_net_sales_build,
     "sales_date_dimension": loads.run_date_dimension,
@@ -98,12 +115,16 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "ops_user_growth": ops.run_user_growth,
     "ops_cohort_retention": ops.run_cohort_retention,
     "ops_device_engagement": ops.run_device_engagement,
+    "ops_rolling_active_users": user_weeks.run_rolling_active_users,
+    "ops_retention_matrix": user_weeks.run_retention_matrix,
     "job_reviews_load": loads.run_job_reviews_load,
     "product_events_ingest": run_product_events_ingest,
     "weekly_engagement_stream": run_weekly_engagement,
+    "email_return_visits": run_email_returns,
     "dq_duplicate_grains": quality.run_duplicate_grains,
     "dq_orphan_keys": quality.run_sales_orphan_codes,
     "dq_column_rules": quality.run_review_rule_violations,
+    "dq_delivery_drift": delivery_drift.run_delivery_drift,
     "review_surrogate_ids": quality.run_review_surrogate_ids,
     "append_with_defaults": loads.run_append_reviews,
     "sales_code_repair": loads.run_repair_sales_codes,
@@ -119,6 +140,8 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "social_posts_per_user": _over(social.posts_per_user, "users", "photos"),
     "social_bots": _over(social.bots, "users", "photos", "likes"),
     "social_user_activity": _over(social.user_activity, "users", "photos", "likes", "comments"),
+    "social_follow_suggestions": _over(social.follow_suggestions, "users", "follows"),
+    "social_follow_reach": _over(social.follow_reach, "users", "follows"),
     "film_catalogue_build": loads.run_build_film_catalogue,
     "film_currency_convert": _over(film.currency_convert, "financials"),
     "film_unit_normalise": _over(film.unit_normalise, "financials"),

@@ -11,7 +11,7 @@ Inputs:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.ranking import top_n
@@ -135,3 +135,58 @@ def user_activity(users: DataFrame, photos: DataFrame, likes: DataFrame, comment
         .select("user_id", "username", *counts)
         .withColumn("liked_every_photo", (every > 0) & (F.col("likes_given") == every))
     )
+
+
+def known_follows(users: DataFrame, follows: DataFrame) -> DataFrame:
+    """The distinct ``follower_id`` and ``followee_id`` pairs of two different known users."""
+    pairs = follows.select("follower_id", "followee_id").filter("follower_id <> followee_id").distinct()
+    for column in pairs.columns:
+        pairs = pairs.join(users.select(F.col("user_id").alias(column)).distinct(), column, "left_semi")
+    return pairs.select("follower_id", "followee_id")
+
+
+def follow_suggestions(users: DataFrame, follows: DataFrame, n: int = 5) -> DataFrame:
+    """For each user, the ``n`` accounts they don't follow that most of those they follow do follow.
+
+    Accounts that are followed already are marked in the same aggregation that counts the
+    followers in common, so candidates are shuffled once. Ties go to the lower id.
+    """
+    pairs = known_follows(users, follows)
+    onward = pairs.select(F.col("follower_id").alias("followee_id"), F.col("followee_id").alias("suggested_id"))
+    candidates = pairs.join(onward, "followee_id").select("follower_id", "suggested_id", F.lit(1).alias("shared"))
+    followed = pairs.select("follower_id", F.col("followee_id").alias("suggested_id"), F.lit(None).cast("int").alias("shared"))
+    counted = (
+        candidates.filter("follower_id <> suggested_id")
+        .unionByName(followed)
+        .groupBy("follower_id", "suggested_id")
+        .agg(F.sum("shared").alias("shared"), F.count_if(F.col("shared").isNull()).alias("_followed"))
+        .filter("_followed = 0")
+    )
+    best = Window.partitionBy("follower_id").orderBy(F.desc("shared"), "suggested_id")
+    ranked = counted.withColumn("position", F.row_number().over(best)).filter(F.col("position") <= n)
+    return ranked.select(F.col("follower_id").alias("user_id"), "position", "suggested_id", "shared")
+
+
+def follow_reach(users: DataFrame, follows: DataFrame) -> DataFrame:
+    """Followers, followees and mutual follows of every user, and how many people a post reaches.
+
+    A post reaches the user's followers and, as they pass it on, their followers too, each counted once.
+    """
+    pairs = known_follows(users, follows)
+    ends = F.array(
+        F.struct(F.col("follower_id").alias("user_id"), F.col("followee_id").alias("other"), F.lit(1).alias("out")),
+        F.struct(F.col("followee_id").alias("user_id"), F.col("follower_id").alias("other"), F.lit(0).alias("out")),
+    )
+    links = pairs.select(F.inline(ends)).groupBy("user_id", "other").agg(F.sum("out").alias("out"), F.count("*").alias("n"))
+    direct = links.groupBy("user_id").agg(
+        F.count_if((F.col("out") == 0) | (F.col("n") == 2)).alias("followers"),
+        F.sum("out").alias("following"),
+        F.count_if(F.col("n") == 2).alias("mutual"),
+    )
+    passed_on = pairs.select(F.col("followee_id").alias("follower_id"), F.col("follower_id").alias("reader_id"))
+    second = pairs.join(passed_on, "follower_id").select("followee_id", "reader_id").filter("followee_id <> reader_id")
+    readers = pairs.select("followee_id", F.col("follower_id").alias("reader_id")).union(second).distinct()
+    reached = readers.groupBy(F.col("followee_id").alias("user_id")).agg(F.count("*").alias("reach"))
+    counts = ["followers", "following", "mutual", "reach"]
+    joined = users.select("user_id", "username").join(direct, "user_id", "left").join(reached, "user_id", "left")
+    return joined.fillna(0, counts).select("user_id", "username", *counts)

@@ -117,6 +117,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "photos": _schema(("photo_id", _L), ("image_url", _S), ("user_id", _L)),
     "likes": _schema(("user_id", _L), ("photo_id", _L)),
     "comments": _schema(("user_id", _L), ("photo_id", _L)),
+    "follows": _schema(("follower_id", _L), ("followee_id", _L)),
     "photo_tags": _schema(("photo_id", _L), ("tag", _S)),
     # shared order-processing tables, from which the social and film catalogues are derived
     "region": _schema(("r_regionkey", _I), ("r_name", _S)),

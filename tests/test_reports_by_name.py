@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from ledgerlens.plans import film, loads, ops, sales_views, social
+from ledgerlens.plans import film, loads, ops, sales_totals, sales_views, social, user_weeks
 from ledgerlens.plans.procedures import call_report
 from ledgerlens.sources.tables import SCHEMAS, load
 from tests.helpers import assert_matches_sql, duck, rows_of
@@ -28,6 +28,10 @@ def _at(day, hour):
         (loads.run_repair_sales_codes, loads.REPAIR_SALES_CODES_SQL),
         (loads.run_build_film_catalogue, loads.FILM_CATALOGUE_SQL),
         (sales_views.run_publish_sales_views, sales_views.SALES_VIEWS_SUMMARY_SQL),
+        (sales_totals.run_total_levels, sales_totals.TOTAL_LEVELS_SQL),
+        (sales_totals.run_missing_prices, sales_totals.MISSING_PRICES_SQL),
+        (user_weeks.run_rolling_active_users, user_weeks.ROLLING_ACTIVE_USERS_SQL),
+        (user_weeks.run_retention_matrix, user_weeks.RETENTION_MATRIX_SQL),
     ],
 )
 def test_job_matches_reference_sql(spark, data_root, run, sql, scale):

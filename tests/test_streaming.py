@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerlens.sources.tables import load
 from ledgerlens.streaming.engagement import WEEKLY_ENGAGEMENT_SQL, read_counts, weekly_engagement_stream
 from ledgerlens.streaming.ingest import PRODUCT_EVENTS_INGEST_SQL, ingest_product_events, read_events
+from ledgerlens.streaming.returns import EMAIL_RETURNS_SQL, email_returns_stream, first_returns, read_returns
 from tests.helpers import assert_matches_sql, duck
 
 
@@ -100,3 +101,32 @@ def test_streams_read_a_table_stored_as_a_folder(spark, data_root, tmp_path):
         # the same events from another folder add nothing to a table they were delivered to before
         again = run(spark, folder, root=str(tmp_path / f"{name}-file"))
         assert again.exceptAll(many).isEmpty() and many.exceptAll(again).isEmpty()
+
+
+def test_email_returns_do_not_depend_on_the_order_of_arrival(spark, data_root, scratch):
+    import os
+
+    base = data_root / "sf0.001"
+    landing, root = (f"{scratch}/{name}-{uuid.uuid4().hex[:8]}" for name in ("landing", "returns"))
+    os.makedirs(landing)
+    for name, part in (("product_events", 0), ("email_events", 1), ("email_events", 0), ("product_events", 1)):
+        stage = f"{scratch}/stage-{uuid.uuid4().hex[:8]}"
+        rows = load(spark, str(base), name).filter(F.pmod(F.xxhash64("user_id", "occurred_at"), F.lit(2)) == part)
+        rows.coalesce(1).write.parquet(stage)
+        shutil.copy(glob.glob(f"{stage}/part-*.parquet")[0], f"{landing}/{name}_{part}.parquet")
+        if name == "email_events":
+            email_returns_stream(spark, landing, root)
+    email_returns_stream(spark, landing, root)
+    assert_matches_sql(read_returns(spark, root), duck(base), EMAIL_RETURNS_SQL)
+
+
+def test_returns_count_up_to_seven_days_after_the_send(spark):
+    # Made-up sends and visits: at the same second, after exactly seven days, a microsecond later.
+    times = "timestamp'2024-01-01 10:00:00Z'"
+    sends = spark.sql(f"SELECT id AS user_id, {times} AS sent_at, 'sent_weekly_digest' AS action FROM range(4)")
+    visits = spark.sql(
+        f"""SELECT * FROM VALUES (0L, {times}), (1L, {times} + INTERVAL 7 DAY), (1L, {times} + INTERVAL 8 DAY),
+            (2L, {times} + INTERVAL 7 DAY + INTERVAL 0.000001 SECOND), (9L, {times} + INTERVAL 1 DAY) AS v(user_id, visited_at)"""
+    )
+    found = first_returns(sends, visits).withColumn("hours", F.timestamp_diff("HOUR", "sent_at", "returned_at"))
+    assert {r.user_id: r.hours for r in found.collect()} == {0: None, 1: 168, 2: None, 3: None}
