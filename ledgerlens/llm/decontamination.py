@@ -4,8 +4,9 @@ The benchmark is held as an inverted index with BM25 weights. Every passage of e
 document is a query against it. An item's weights are scaled to sum to one, so a score is
 the share of the item that the passage holds, and the retrieval threshold means the same
 for short and long items. Block-max WAND skips items, and whole blocks of them, whose
-highest possible score is too low. What it retrieves is verified on runs of five words,
-for the question and for the answer.
+highest possible score is too low. What it retrieves is verified by how many words of the
+question and of the answer the passage holds in their order, so that items with a few words
+changed, added or left out are found as well.
 
 Documents stay in their partition. The benchmark is broadcast in shards of a fixed number
 of items, one pass over the documents for each shard.
@@ -18,6 +19,7 @@ from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 from math import ceil, log
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,18 +31,11 @@ from ledgerlens.llm.tables import broadcast_model, read_table
 
 BLOCK_ITEMS = 32  # neighbouring items that share one upper bound for each term
 SHARD_ITEMS = 20_000
-SHINGLE_WORDS = 5
 K1, B = 1.2, 0.75
 
 words_of = re.compile(r"\w+").findall
 
 
-def shingles(words: list[str], size: int = SHINGLE_WORDS) -> set[tuple[str, ...]]:
-    """All runs of ``size`` words; fewer words are one run."""
-    size = min(size, len(words))
-    return set(zip(*(words[i:] for i in range(size)))) if size else set()
-
-
 def split_item(text: str) -> tuple[list[str], list[str]]:
     """The words of an item's question and of its answer, which is its last sentence.
 
@@ -51,22 +46,45 @@ def split_item(text: str) -> tuple[list[str], list[str]]:
 
 
 def overlap(part: list[str], words: list[str]) -> float:
-    """The share of a part's runs of five words that occur in a passage; 1 for an empty part."""
-    runs = shingles(part)
-    return len(runs & shingles(words, min(SHINGLE_WORDS, len(part)))) / len(runs) if runs else 1.0
+    """The share of a part's words that occur in a passage in the same order; 1 for an empty part.
+
+    This is their longest common subsequence. Each bit of ``missing`` is a word of the part,
+    and one addition takes a word of the passage into account for all of them.
+    """
+    places: dict[str, int] = {}
+    for i, word in enumerate(part):
+        places[word] = places.get(word, 0) | 1 << i
+    whole = missing = (1 << len(part)) - 1
+    for word in words:
+        found = missing & places.get(word, 0)
+        missing = (missing + found | missing - found) & whole
+    return (len(part) - missing.bit_count()) / len(part) if part else 1.0
+
+
+class WordStatistics(NamedTuple):
+    """What BM25 needs to know of a whole benchmark."""
+
+    items: int
+    average_words: float
+    found_in: dict[str, int]  # how many items hold each word
 
 
 class BenchmarkIndex:
-    """An inverted index of benchmark items, numbered in the order given."""
+    """An inverted index of benchmark items, numbered in the order given.
+
+    ``statistics`` are those of the whole benchmark if ``texts`` is a part of it.
+    """
 
-    def __init__(self, texts: list[str], threshold: float):
+    def __init__(self, texts: list[str], threshold: float, statistics: WordStatistics | None = None):
         self.threshold = threshold
         self.items = [split_item(text) for text in texts]
         terms = [Counter(question + answer) for question, answer in self.items]
         self.longest = max((sum(t.values()) for t in terms), default=0)
-        average = sum(sum(t.values()) for t in terms) / max(len(terms), 1) or 1
-        found_in = Counter(t for item in terms for t in item)
-        idf = {t: log(1 + (len(terms) - n + 0.5) / (n + 0.5)) for t, n in found_in.items()}
+        if statistics is None:
+            average = sum(sum(t.values()) for t in terms) / max(len(terms), 1)
+            statistics = WordStatistics(len(terms), average, Counter(t for item in terms for t in item))
+        n_items, average, found_in = statistics
+        idf = {t: log(1 + (n_items - n + 0.5) / (n + 0.5)) for t, n in found_in.items()}
         self.postings: dict[str, list[tuple[int, float]]] = {}
         for i, item in enumerate(terms):
             norm = K1 * (1 - B + B * sum(item.values()) / average)
@@ -135,7 +153,7 @@ class BenchmarkIndex:
                 for cursor in cursors[: n + 1]:
                     advance(cursor, pivot)
 
-    def search(self, text: str, min_overlap: float) -> dict[int, tuple[float, float, float]]:
+    def search(self, text: str, min_question: float, min_answer: float) -> dict[int, tuple[float, float, float]]:
         """The items that a document holds: best score, overlap of the question and of the answer.
 
         Passages are twice as long as the longest item and start at every such length, so
@@ -152,7 +170,7 @@ class BenchmarkIndex:
                 continue
             for item, score in self.retrieve(terms).items():
                 question, answer = (overlap(part, passage) for part in self.items[item])
-                if min(question, answer) >= min_overlap:
+                if question >= min_question and answer >= min_answer:
                     found[item] = max(found.get(item, (0, 0, 0)), (score, question, answer))
         return found
 
@@ -161,14 +179,16 @@ def find_contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
     threshold: float = 0.6,
-    min_overlap: float = 0.8,
+    min_question: float = 0.75,
+    min_answer: float = 0.5,
     id_col: str = "doc_id",
     shard_items: int = SHARD_ITEMS,
 ) -> DataFrame:
     """One row for each document and benchmark item it holds, with the scores of its best passage.
 
     ``benchmark`` has ``item_id`` and ``text``. Case, punctuation and white space don't
-    count. Null or empty texts and items match nothing; repeated rows and items repeat.
+    count. Null or empty texts and items match nothing; repeated rows and items repeat. A
+    benchmark of more than ``shard_items`` is searched in parts, with the weights of the whole.
     """
     spark = docs.sparkSession
     items = benchmark.where("text is not null").select("item_id", "text")
@@ -177,18 +197,29 @@ def find_contaminated(
     kind = f"array<struct<item_id: {item_type}, score: double, question_overlap: double, answer_overlap: double>>"
     arrow_kind = to_arrow_type(DataType.fromDDL(kind))
 
+    @F.arrow_udf("array<string>")
+    def split(texts: pa.Array) -> pa.Array:
+        return pa.array([words_of(text.as_py().lower()) for text in texts], pa.list_(pa.string()))
+
+    held = items.select("item_id", "text", split("text").alias("words")).where(F.size("words") > 0)
+    n_items, average = held.agg(F.count("*"), F.avg(F.size("words"))).first()
+    held = held.withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(shards)))
+    terms = held.select("shard", F.explode(F.array_distinct("words")).alias("word"))
+    found_in = terms.groupBy("word").agg(F.count("*").alias("n"), F.collect_set("shard").alias("shards"))
+
     def search_shard(shard: int) -> DataFrame:
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(shards)) == shard).collect()
-        rows = [r for r in rows if words_of(r["text"])]
+        rows = held.where(F.col("shard") == shard).select("item_id", "text").collect()
         ids = [r["item_id"] for r in rows]
-        shipped = broadcast_model(spark, BenchmarkIndex([r["text"] for r in rows], threshold))
+        known = {r["word"]: r["n"] for r in found_in.where(F.array_contains("shards", F.lit(shard).cast("long"))).collect()}
+        statistics = WordStatistics(n_items, average or 0.0, known)
+        shipped = broadcast_model(spark, BenchmarkIndex([r["text"] for r in rows], threshold, statistics))
 
         @F.arrow_udf(kind)
         def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             index = shipped()
             names = ("item_id", "score", "question_overlap", "answer_overlap")
             for texts in batches:
-                found = [index.search(text.as_py(), min_overlap) for text in texts]
+                found = [index.search(text.as_py(), min_question, min_answer) for text in texts]
                 yield pa.array([[dict(zip(names, (ids[i], *x))) for i, x in f.items()] for f in found], arrow_kind)
 
         return docs.select(id_col, F.explode(search(F.coalesce("text", F.lit("")))).alias("m")).select(id_col, "m.*")

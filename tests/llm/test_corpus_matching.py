@@ -147,6 +147,37 @@ def test_block_max_wand_equals_scoring_every_item():
             assert index.retrieve(words).keys() == {i for i, s in scores.items() if s >= threshold - 1e-12}
 
 
+def test_overlap_is_the_longest_common_subsequence():
+    pick = random.Random(9)
+    for _ in range(300):
+        part, words = (pick.choices("abcd", k=pick.randint(0, 9)) for _ in range(2))
+        common = next(
+            n for n in range(len(part), -1, -1)
+            for kept in itertools.combinations(part, n)
+            if (rest := iter(words)) is not None and all(w in rest for w in kept)
+        )
+        assert decontamination.overlap(part, words) == (common / len(part) if part else 1)
+
+
+def test_items_with_every_tenth_word_changed_are_found(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    items = {r.item_id: r.text for r in benchmark.where("text is not null").collect()}
+    pick = random.Random(10)
+    fillers = [r.text for r in spark.read.parquet(f"{folder}/documents.parquet").orderBy(F.xxhash64("doc_id")).limit(400).collect()]
+    index = decontamination.BenchmarkIndex(list(items.values()), 0.6)
+    clean = [text for text in fillers if not any(item in text for item in items.values())]
+    assert sum(bool(index.search(text, 0.75, 0.5)) for text in clean) <= 0.01 * len(clean)
+    rows = []
+    for i, (item_id, text) in enumerate(items.items()):
+        words = [pick.choice(["other", "new", "x1"]) if pick.random() < 0.1 else w for w in text.split()]
+        rows.append((item_id, f"{clean[i % len(clean)][:2000]} {' '.join(words)} {clean[-1 - i % len(clean)][:2000]}"))
+    docs = spark.createDataFrame(rows, DOCS).repartition(4)
+    for shard_items in (60, 1000):  # the whole benchmark's weights hold for each part
+        found = decontamination.find_contaminated(docs, benchmark, shard_items=shard_items).where("doc_id = item_id")
+        assert found.count() >= 0.9 * len(rows)
+
+
 def test_contaminated_documents(spark):
     # Made-up benchmark items.
     item = "What is the tallest tower of the old harbour town? The lighthouse on the northern pier."
