@@ -34,8 +34,9 @@ from ledgerlens.llm.tables import read_table
 from ledgerlens.session import ensure_checkpoint_dir
 
 PIECE_BITS = 17  # longer texts are searched in pieces of so many windows, as a power of two
-SORT_BYTES = 500_000  # bytes whose suffixes are sorted at a time; sorting takes some 80 times as much memory
-SORTED_TOGETHER = 2_500  # occurrences of an anchor up to which its surroundings, under a million bytes, are sorted in one task
+SORT_BYTES = 500_000  # bytes of surroundings that are prepared at a time, if no anchor has more
+SORT_WINDOWS = 50_000  # windows sorted at a time, if no place in an anchor's windows has more
+SORTED_TOGETHER = 10_000  # occurrences of an anchor up to which its surroundings go to one task
 TEXT_KEY = ["_text_hash", "_text_hash_2"]
 
 
@@ -170,7 +171,13 @@ def _sort_examples(table: pa.Table, match_bytes: int) -> pa.RecordBatch:
     group = np.cumsum(np.append(0, np.diff(anchor) != 0))[row] * (match_bytes + 1) + place[row] - nth
     by_group = np.argsort(group, kind="stable")
     repeated = np.zeros(len(row), bool)
-    repeated[by_group] = repeated_suffixes(text, (base[row] + nth)[by_group], group[by_group], match_bytes)
+    ends = np.append(np.flatnonzero(np.diff(group[by_group])) + 1, len(row))
+    done = 0
+    while done < len(row):  # whole groups at a time, so that memory doesn't grow with their number
+        end = int(ends[min(np.searchsorted(ends, done + SORT_WINDOWS), len(ends) - 1)])
+        some = by_group[done:end]
+        repeated[some] = repeated_suffixes(text, (base[row[some]] + nth[some]), group[some], match_bytes)
+        done = end
     repeated |= (table["times"].to_numpy() > 1)[row]
     edge = np.flatnonzero(np.diff(repeated, prepend=False) | (nth == 0))
     length = np.diff(edge, append=len(row))
