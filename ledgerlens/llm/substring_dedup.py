@@ -165,11 +165,13 @@ def _sort_examples(table: pa.Table, match_bytes: int) -> pa.RecordBatch:
     windows, place = table["windows"].to_numpy().astype(np.int64), table["place"].to_numpy()
     text = HashedText(np.frombuffer(b"".join(table["bytes"].to_pylist()), np.uint8))
     base = np.cumsum(windows + match_bytes - 1) - (windows + match_bytes - 1)
-    row = np.repeat(np.arange(len(table)), windows)
-    nth = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
+    row = np.repeat(np.arange(len(table), dtype=np.int32), windows)
+    nth = np.arange(len(row), dtype=np.int32)
+    nth -= np.repeat((np.cumsum(windows) - windows).astype(np.int32), windows)
     # windows can only be equal if the same anchor stands at the same place in them
-    group = np.cumsum(np.append(0, np.diff(anchor) != 0))[row] * (match_bytes + 1) + place[row] - nth
-    by_group = np.argsort(group, kind="stable")
+    group = (np.cumsum(np.append(0, np.diff(anchor) != 0)) * (match_bytes + 1) + place).astype(np.int32)[row]
+    group -= nth
+    by_group = np.argsort(group, kind="stable").astype(np.int32)
     repeated = np.zeros(len(row), bool)
     ends = np.append(np.flatnonzero(np.diff(group[by_group])) + 1, len(row))
     done = 0

@@ -25,7 +25,10 @@ class HashedText:
     def __init__(self, data: np.ndarray):
         self.data = data
         self.prefix = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(BYTE_VALUES[data] * _powers(BASE, len(data)), out=self.prefix[1:])
+        values = BYTE_VALUES[data]
+        values *= _powers(BASE, len(data))
+        np.cumsum(values, out=self.prefix[1:])
+        del values
         self.shift = _powers(pow(BASE, -1, 2**64), len(data) + 1)
 
     def hashes(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
