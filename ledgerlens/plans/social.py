@@ -11,7 +11,9 @@ Inputs:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.ranking import top_n
@@ -148,23 +150,31 @@ def known_follows(users: DataFrame, follows: DataFrame) -> DataFrame:
 def follow_suggestions(users: DataFrame, follows: DataFrame, n: int = 5) -> DataFrame:
     """For each user, the ``n`` accounts they don't follow that most of those they follow do follow.
 
-    Accounts that are followed already are marked in the same aggregation that counts the
-    followers in common, so candidates are shuffled once. Ties go to the lower id.
+    Accounts travel as one list for each follow rather than as single rows, and are counted
+    where a user's lists meet: a task holds the lists of a few users at a time. Ties go to the lower id.
     """
     pairs = known_follows(users, follows)
-    onward = pairs.select(F.col("follower_id").alias("followee_id"), F.col("followee_id").alias("suggested_id"))
-    candidates = pairs.join(onward, "followee_id").select("follower_id", "suggested_id", F.lit(1).alias("shared"))
-    followed = pairs.select("follower_id", F.col("followee_id").alias("suggested_id"), F.lit(None).cast("int").alias("shared"))
-    counted = (
-        candidates.filter("follower_id <> suggested_id")
-        .unionByName(followed)
-        .groupBy("follower_id", "suggested_id")
-        .agg(F.sum("shared").alias("shared"), F.count_if(F.col("shared").isNull()).alias("_followed"))
-        .filter("_followed = 0")
+    onward = pairs.groupBy(F.col("follower_id").alias("followee_id")).agg(F.collect_list("followee_id").alias("onward"))
+    met = (
+        pairs.join(onward, "followee_id", "left")
+        .repartition("follower_id")
+        .groupBy("follower_id")
+        .agg(F.flatten(F.collect_list("onward")).alias("onward"), F.collect_list("followee_id").alias("followed"))
     )
-    best = Window.partitionBy("follower_id").orderBy(F.desc("shared"), "suggested_id")
-    ranked = counted.withColumn("position", F.row_number().over(best)).filter(F.col("position") <= n)
-    return ranked.select(F.col("follower_id").alias("user_id"), "position", "suggested_id", "shared")
+
+    @F.arrow_udf("array<struct<suggested_id long, shared long>>")
+    def best(user: pa.Array, onward: pa.Array, followed: pa.Array) -> pa.Array:
+        found = []
+        for one, accounts, known in zip(user, onward, followed):
+            ids, shared = np.unique(accounts.values.to_numpy(), return_counts=True)
+            new = ~np.isin(ids, np.append(known.values.to_numpy(), one.as_py()))
+            ids, shared = ids[new], shared[new]
+            first = np.argsort(-shared, kind="stable")[:n]
+            found.append([{"suggested_id": i, "shared": k} for i, k in zip(ids[first].tolist(), shared[first].tolist())])
+        return pa.array(found, pa.list_(pa.struct([("suggested_id", pa.int64()), ("shared", pa.int64())])))
+
+    ranked = met.select(F.col("follower_id").alias("user_id"), F.posexplode(best("follower_id", "onward", "followed")))
+    return ranked.select("user_id", (F.col("pos") + 1).alias("position"), "col.suggested_id", "col.shared")
 
 
 def follow_reach(users: DataFrame, follows: DataFrame) -> DataFrame:

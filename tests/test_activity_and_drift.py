@@ -1,6 +1,7 @@
 """Stored weekly users, retention, as-of lookups, delivery drift and follower reports on rows made up for the tests."""
 
 import random
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.temporal import latest_before
 from ledgerlens.plans import delivery_drift, ops, social, user_weeks
 from ledgerlens.sources.tables import load
-from tests.helpers import assert_matches_sql, duck
+from tests.helpers import assert_matches_sql, duck, plan_text
 
 
 def test_weekly_users_stored_in_parts_equal_one_load(spark, data_root, tmp_path):
@@ -91,3 +92,11 @@ def test_follower_reports_equal_walking_the_network(spark):
     for i, _ in users:
         shared = Counter(c for f in follows[i] for c in follows[f] if c != i and c not in follows[i])
         assert found.get(i, []) == sorted(shared.items(), key=lambda x: (-x[1], x[0]))[:3]
+
+
+def test_follower_reports_shuffle_lists_not_single_paths(spark):
+    people = spark.createDataFrame([(1, "a"), (2, "b")], "user_id long, username string")
+    links = spark.createDataFrame([(1, 2), (2, 1)], "follower_id long, followee_id long")
+    for report in (social.follow_suggestions,):
+        keys = re.findall(r"hashpartitioning\((\w+)#\w+, (\w+)#\w+,", plan_text(report(people, links)))
+        assert set(keys) <= {("follower_id", "followee_id"), ("user_id", "other")}
