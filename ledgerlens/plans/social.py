@@ -193,10 +193,16 @@ def follow_reach(users: DataFrame, follows: DataFrame) -> DataFrame:
         F.sum("out").alias("following"),
         F.count_if(F.col("n") == 2).alias("mutual"),
     )
-    passed_on = pairs.select(F.col("followee_id").alias("follower_id"), F.col("follower_id").alias("reader_id"))
-    second = pairs.join(passed_on, "follower_id").select("followee_id", "reader_id").filter("followee_id <> reader_id")
-    readers = pairs.select("followee_id", F.col("follower_id").alias("reader_id")).union(second).distinct()
-    reached = readers.groupBy(F.col("followee_id").alias("user_id")).agg(F.count("*").alias("reach"))
+    # Readers travel as one list for each follow and are made distinct where a user's lists meet.
+    passed_on = pairs.groupBy(F.col("followee_id").alias("follower_id")).agg(F.collect_list("follower_id").alias("readers"))
+    met = (
+        pairs.join(passed_on, "follower_id", "left")
+        .repartition("followee_id")
+        .groupBy(F.col("followee_id").alias("user_id"))
+        .agg(F.flatten(F.collect_list("readers")).alias("readers"), F.collect_list("follower_id").alias("followers"))
+    )
+    others = F.array_remove(F.array_union("followers", "readers"), F.col("user_id"))
+    reached = met.select("user_id", F.size(others).cast("long").alias("reach"))
     counts = ["followers", "following", "mutual", "reach"]
     joined = users.select("user_id", "username").join(direct, "user_id", "left").join(reached, "user_id", "left")
     return joined.fillna(0, counts).select("user_id", "username", *counts)

@@ -97,6 +97,6 @@ def test_follower_reports_equal_walking_the_network(spark):
 def test_follower_reports_shuffle_lists_not_single_paths(spark):
     people = spark.createDataFrame([(1, "a"), (2, "b")], "user_id long, username string")
     links = spark.createDataFrame([(1, 2), (2, 1)], "follower_id long, followee_id long")
-    for report in (social.follow_suggestions,):
+    for report in (social.follow_suggestions, social.follow_reach):
         keys = re.findall(r"hashpartitioning\((\w+)#\w+, (\w+)#\w+,", plan_text(report(people, links)))
         assert set(keys) <= {("follower_id", "followee_id"), ("user_id", "other")}
