@@ -6,8 +6,8 @@ Writes follow two rules so that reruns and lost executors are harmless:
 
 * a full load overwrites its whole table (static partition overwrite), so a rerun
   replaces rather than appends;
-* a merge rewrites only the partitions it touches (dynamic partition overwrite). The
-  merged rows are first cut from their lineage with ``checkpoint()`` into the cluster's
+* a merge of whole rows appends those that are not stored yet, and an upsert rewrites only
+  the partitions it touches (dynamic partition overwrite). Its rows are first cut from their lineage with ``checkpoint()`` into the cluster's
   checkpoint folder, because a partition cannot be overwritten by a plan still reading it.
 
 Output folders come from the caller; nothing here deletes files itself.
@@ -88,22 +88,22 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, columns: li
 def merge_distinct(
     spark: SparkSession, rows: DataFrame, path: str, partition_by: list[str], layout: list[str] | None = None
 ) -> None:
-    """Merge ``rows`` into the partitioned table at ``path`` as a set: each touched
-    partition is rewritten as the distinct union of its stored and new rows, so merging the
-    same rows again changes nothing. Untouched partitions are not read or written.
+    """Merge ``rows`` into the partitioned table at ``path`` as a set: rows that are not stored
+    yet are appended, once each, so merging the same rows again changes nothing. Stored rows
+    are compared in the partitions that ``rows`` touch and never written again.
 
     De-duplication is an aggregation combined in every task before its shuffle, so even a
     huge group of identical copies reaches the shuffle as one row per task; ``layout`` is
-    applied afterwards to the distinct rows only.
+    applied afterwards to the new rows only.
     """
     if not table_exists(spark, path):
         overwrite_table(rows.dropDuplicates(), path, partition_by, layout)
         return
     touched = rows.select(*partition_by).distinct()
     stored = touched_partitions(spark.read.schema(rows.schema).parquet(path), touched)
-    merged = stored.select(*rows.columns).unionByName(rows).dropDuplicates()
-    ensure_checkpoint_dir(spark)
-    overwrite_partitions(merged.checkpoint(eager=True), path, partition_by, layout)
+    both = stored.select(*rows.columns, F.lit(True).alias("_stored")).unionByName(rows.withColumn("_stored", F.lit(False)))
+    new = both.groupBy(*rows.columns).agg(F.max("_stored").alias("_stored")).filter(~F.col("_stored")).drop("_stored")
+    _laid_out(new, partition_by, layout).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def replace_partitions(
@@ -209,7 +209,7 @@ def load_sales_fact(
     spark: SparkSession, sales: DataFrame, products: DataFrame, customers: DataFrame, target: str, quarantine: str
 ) -> DataFrame:
     """Full load of the sales fact: one row per distinct passing row, partitioned by
-    fiscal year (and month below it, so later merges rewrite single months)."""
+    fiscal year (and month below it, so later merges read single months)."""
     classified = classify_sales(sales, products, customers).persist()
     good = classified.filter(F.col("failed_check").isNull()).drop("failed_check")
     overwrite_table(good, target, ["fiscal_year", "date"], SALES_FACT_LAYOUT)
@@ -222,8 +222,8 @@ def merge_sales_batch(
     spark: SparkSession, batch: DataFrame, products: DataFrame, customers: DataFrame, target: str, quarantine: str
 ) -> DataFrame:
     """Merge a newly arrived batch (late corrections for past months included) into the
-    loaded fact: only the months present in the batch are rewritten, each as the distinct
-    union of its stored and its new passing rows. Merging a batch twice changes nothing."""
+    loaded fact: passing rows that its months don't hold yet are added to them, once each;
+    stored rows are not written again. Merging a batch twice changes nothing."""
     if not table_exists(spark, target):
         return load_sales_fact(spark, batch, products, customers, target, quarantine)
     classified = classify_sales(batch, products, customers).persist()
@@ -437,8 +437,8 @@ def load_job_reviews(spark: SparkSession, batch: DataFrame, target: str, quarant
     """Merge a batch of the review log into a table partitioned by ds.
 
     Exact copies give one row; rows with a NULL or negative time_spent are quarantined.
-    Only the ds partitions present in the batch are rewritten, as the distinct union of
-    stored and new rows, so late rows join their day and a repeated batch adds nothing.
+    Only rows that the ds partitions of the batch don't hold yet are added, so late rows
+    join their day and a repeated batch adds nothing.
     """
     rows = batch.select(*REVIEW_COLUMNS).dropDuplicates().persist()
     bad = F.col("time_spent").isNull() | (F.col("time_spent") < 0)

@@ -138,3 +138,16 @@ def test_merges_read_only_partitions_within_the_batch(spark, tmp_path):
     found = touched_partitions(spark.read.parquet(path), batch)
     assert found.count() == 20
     assert "PartitionFilters: [isnotnull(day" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_merges_leave_stored_files_and_add_only_new_rows(spark, tmp_path):
+    table = f"{tmp_path}/table"
+    first = spark.range(20).selectExpr("nullif(id % 10, 7) as id", "id % 2 as day")
+    loads.merge_distinct(spark, first, table, ["day"])
+    stored = set(tmp_path.glob("table/day=*/*.parquet"))
+    more = spark.range(5, 15).selectExpr("nullif(id, 7) as id", "id % 2 as day")
+    for _ in range(2):
+        loads.merge_distinct(spark, more.union(more), table, ["day"], ["day", "id"])
+    assert stored < set(tmp_path.glob("table/day=*/*.parquet"))
+    found = [(r.id, r.day) for r in spark.read.parquet(table).collect()]
+    assert sorted(found, key=str) == sorted([(None if i == 7 else i, i % 2) for i in range(15)], key=str)
