@@ -85,7 +85,8 @@ def _likes_and_comments(likes: DataFrame, comments: DataFrame, by: list[str]) ->
     """Numbers of distinct likes and of comments for each value of ``by``."""
     liked = likes.select("user_id", "photo_id").distinct().select(*by, F.lit(1).alias("_like"), F.lit(0).alias("_comment"))
     both = liked.unionByName(comments.select(*by, F.lit(0).alias("_like"), F.lit(1).alias("_comment")))
-    return both.groupBy(*by).agg(F.sum("_like").alias("likes"), F.sum("_comment").alias("comments"))
+    counts = both.groupBy(*by).agg(F.sum("_like").alias("likes"), F.sum("_comment").alias("comments"))
+    return counts.hint("shuffle_hash")  # one short row for each value: joins need not sort both sides
 
 
 def tag_engagement(tags: DataFrame, photo_tags: DataFrame, likes: DataFrame, comments: DataFrame) -> DataFrame:

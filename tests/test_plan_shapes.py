@@ -3,8 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerlens.plans import card, ops, quality, sales
+from ledgerlens.plans import card, ops, quality, sales, social
 from tests.helpers import plan_text
 
 
@@ -59,3 +60,18 @@ def test_scans_read_only_needed_columns(spark, data_root):
     text = plan_text(card.run_top_city_share(spark, str(data_root / "sf0.01")))
     schemas = set(re.findall(r"ReadSchema: (struct<[^>]*>)", text))
     assert schemas and all(set(re.findall(r"(\w+):", sch.removeprefix("struct<"))) <= {"city", "amount"} for sch in schemas), schemas
+
+
+def plan_without_broadcasts(spark, report, *columns):
+    """The plan of a report on tables with these columns."""
+    tables = [spark.range(9).select(*(F.col("id").alias(c) for c in some.split())) for some in columns]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        return plan_text(report(*tables))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_tag_engagement_joins_photos_without_sorting(spark):
+    text = plan_without_broadcasts(spark, social.tag_engagement, "tag", "photo_id tag", "user_id photo_id", "user_id photo_id")
+    assert "ShuffledHashJoin [photo_id" in text and "SortMergeJoin [photo_id" not in text
