@@ -118,7 +118,7 @@ def user_activity(users: DataFrame, photos: DataFrame, likes: DataFrame, comment
 
     Likes and comments of unknown users don't count; those on one's own photos do.
     """
-    known = users.select("user_id").distinct()
+    known = users.select("user_id").distinct().hint("shuffle_hash")
     likes, comments = (x.join(known, "user_id", "left_semi") for x in (likes, comments))
     given = _likes_and_comments(likes, comments, ["user_id"])
     owned = photos.select("photo_id", "user_id").distinct()
@@ -133,7 +133,7 @@ def user_activity(users: DataFrame, photos: DataFrame, likes: DataFrame, comment
         users.select("user_id", "username")
         .distinct()
         .join(given.withColumnsRenamed({"likes": "likes_given", "comments": "comments_given"}), "user_id", "left")
-        .join(posted, "user_id", "left")
+        .join(posted.hint("shuffle_hash"), "user_id", "left")
         .fillna(0, counts)
         .select("user_id", "username", *counts)
         .withColumn("liked_every_photo", (every > 0) & (F.col("likes_given") == every))

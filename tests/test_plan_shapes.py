@@ -75,3 +75,10 @@ def plan_without_broadcasts(spark, report, *columns):
 def test_tag_engagement_joins_photos_without_sorting(spark):
     text = plan_without_broadcasts(spark, social.tag_engagement, "tag", "photo_id tag", "user_id photo_id", "user_id photo_id")
     assert "ShuffledHashJoin [photo_id" in text and "SortMergeJoin [photo_id" not in text
+
+
+def test_user_activity_joins_without_sorting(spark):
+    text = plan_without_broadcasts(
+        spark, social.user_activity, "user_id username", "photo_id user_id", "user_id photo_id", "user_id photo_id"
+    )
+    assert "ShuffledHashJoin [user_id" in text and "SortMergeJoin" not in text
