@@ -170,9 +170,10 @@ def detect_runs(docs: DataFrame, min_words: int = 6, min_repeats: int = 4, text_
                 if size >= WORDS_AT_ONCE or i == len(batch):
                     found = find_runs(held, min_words, min_repeats)
                     runs += [[dict(zip(("start", "length", "period"), r)) for r in some] for some in found]
-                    collapsed += [collapse(words, some).decode() for words, some in zip(held, found)]
+                    collapsed += [collapse(words, some) for words, some in zip(held, found)]
                     held, size = [], 0
-            columns = [pa.array(runs, run), pa.array(collapsed, pa.string())]
+            texts = pa.array(collapsed, pa.binary()).view(pa.string())  # as they are, valid UTF-8 or not
+            columns = [pa.array(runs, run), texts]
             yield pa.StructArray.from_arrays(columns, ["runs", "collapsed_text"])
 
     columns = [c for c in docs.columns if c not in ("runs", "collapsed_text")]

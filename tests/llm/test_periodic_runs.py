@@ -52,3 +52,11 @@ def test_runs_of_odd_documents(spark):
     assert periodic_runs.detect_runs(docs.limit(0)).isEmpty()
     with pytest.raises(ValueError):
         periodic_runs.find_runs([], min_repeats=2)
+
+
+def test_texts_that_are_not_utf8_keep_their_bytes(spark):
+    # Made-up damaged text: FF and a cut-off E2 82 are not valid UTF-8.
+    docs = spark.sql("select cast(concat(x'61FF20', cast(repeat('go ', 8) as binary), x'E282') as string) as text")
+    found = periodic_runs.detect_runs(docs).selectExpr("runs", "hex(cast(collapsed_text as binary)) as bytes").first()
+    assert [tuple(run) for run in found.runs] == [(1, 8, 1)]
+    assert bytes.fromhex(found.bytes) == b"a\xff go \xe2\x82"
