Follow reach: count followers and mutual follows where the lists meet

Symptom: social_follow_reach shuffled 57 MB and read back 66 MB over 0.6 million order lines.
Evidence: 11 MB of that were follows doubled and grouped again, only to count followers, followees and mutual follows; the shuffle of readers' lists already brings each user's followers together.
Fix: take followers and mutual follows from those lists, and count followees with partial counts for each user.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 957 -> 726 s, shuffle 6.31 -> 5.16 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 805 -> 268 MB; at 6 GB of input CPU 4532 -> 3567 s, shuffle 44.67 -> 36.36 GB, spill 1.19 -> 0.37 GB, read 3.06 -> 3.06 GB, longest task 21 -> 25 s, peak JVM execution memory of a task 1321 -> 516 MB.

@@ -184,26 +184,23 @@ def follow_reach(users: DataFrame, follows: DataFrame) -> DataFrame:
     A post reaches the user's followers and, as they pass it on, their followers too, each counted once.
     """
     pairs = known_follows(users, follows)
-    ends = F.array(
-        F.struct(F.col("follower_id").alias("user_id"), F.col("followee_id").alias("other"), F.lit(1).alias("out")),
-        F.struct(F.col("followee_id").alias("user_id"), F.col("follower_id").alias("other"), F.lit(0).alias("out")),
-    )
-    links = pairs.select(F.inline(ends)).groupBy("user_id", "other").agg(F.sum("out").alias("out"), F.count("*").alias("n"))
-    direct = links.groupBy("user_id").agg(
-        F.count_if((F.col("out") == 0) | (F.col("n") == 2)).alias("followers"),
-        F.sum("out").alias("following"),
-        F.count_if(F.col("n") == 2).alias("mutual"),
-    )
+    following = pairs.groupBy(F.col("follower_id").alias("user_id")).agg(F.count("*").alias("following"))
     # Readers travel as one list for each follow and are made distinct where a user's lists meet.
     passed_on = pairs.groupBy(F.col("followee_id").alias("follower_id")).agg(F.collect_list("follower_id").alias("readers"))
     met = (
         pairs.join(passed_on, "follower_id", "left")
         .repartition("followee_id")
         .groupBy(F.col("followee_id").alias("user_id"))
-        .agg(F.flatten(F.collect_list("readers")).alias("readers"), F.collect_list("follower_id").alias("followers"))
+        .agg(
+            F.flatten(F.collect_list("readers")).alias("readers"),
+            F.collect_list("follower_id").alias("followers"),
+            F.count_if(F.array_contains("readers", F.col("followee_id"))).alias("mutual"),
+        )
     )
     others = F.array_remove(F.array_union("followers", "readers"), F.col("user_id"))
-    reached = met.select("user_id", F.size(others).cast("long").alias("reach"))
+    reached = met.select(
+        "user_id", F.size("followers").cast("long").alias("followers"), "mutual", F.size(others).cast("long").alias("reach")
+    )
     counts = ["followers", "following", "mutual", "reach"]
-    joined = users.select("user_id", "username").join(direct, "user_id", "left").join(reached, "user_id", "left")
+    joined = users.select("user_id", "username").join(following, "user_id", "left").join(reached, "user_id", "left")
     return joined.fillna(0, counts).select("user_id", "username", *counts)

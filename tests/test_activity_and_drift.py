@@ -99,4 +99,12 @@ def test_follower_reports_shuffle_lists_not_single_paths(spark):
     links = spark.createDataFrame([(1, 2), (2, 1)], "follower_id long, followee_id long")
     for report in (social.follow_suggestions, social.follow_reach):
         keys = re.findall(r"hashpartitioning\((\w+)#\w+, (\w+)#\w+,", plan_text(report(people, links)))
-        assert set(keys) <= {("follower_id", "followee_id"), ("user_id", "other")}
+        assert set(keys) <= {("follower_id", "followee_id")}
+
+
+def test_follow_reach_keeps_repeated_unnamed_and_unconnected_users(spark):
+    people = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "c"), (None, "d")], "user_id long, username string")
+    links = spark.createDataFrame([(1, 2), (1, 2), (2, 1), (None, 1), (9, 1)], "follower_id long, followee_id long")
+    found = sorted(map(tuple, social.follow_reach(people, links).collect()), key=str)
+    assert found == [(1, "a", 1, 1, 1, 1), (1, "a", 1, 1, 1, 1), (2, None, 1, 1, 1, 1), (3, "c", 0, 0, 0, 0), (None, "d", 0, 0, 0, 0)]
+    assert {tuple(r)[2:] for r in social.follow_reach(people, links.limit(0)).collect()} == {(0, 0, 0, 0)}
