@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.temporal import latest_before
@@ -99,7 +100,7 @@ def test_follower_reports_shuffle_lists_not_single_paths(spark):
     links = spark.createDataFrame([(1, 2), (2, 1)], "follower_id long, followee_id long")
     for report in (social.follow_suggestions, social.follow_reach):
         keys = re.findall(r"hashpartitioning\((\w+)#\w+, (\w+)#\w+,", plan_text(report(people, links)))
-        assert set(keys) <= {("follower_id", "followee_id")}
+        assert not keys  # follows are made distinct as one set for each user, not pair by pair
 
 
 def test_follow_reach_keeps_repeated_unnamed_and_unconnected_users(spark):
@@ -108,3 +109,12 @@ def test_follow_reach_keeps_repeated_unnamed_and_unconnected_users(spark):
     found = sorted(map(tuple, social.follow_reach(people, links).collect()), key=str)
     assert found == [(1, "a", 1, 1, 1, 1), (1, "a", 1, 1, 1, 1), (2, None, 1, 1, 1, 1), (3, "c", 0, 0, 0, 0), (None, "d", 0, 0, 0, 0)]
     assert {tuple(r)[2:] for r in social.follow_reach(people, links.limit(0)).collect()} == {(0, 0, 0, 0)}
+
+
+@pytest.mark.parametrize("by", ["follower_id", "followee_id"])
+def test_known_follows_are_distinct_pairs_of_different_known_users(spark, by):
+    people = spark.createDataFrame([(1,), (1,), (2,), (3,), (None,)], "user_id long")
+    pairs = [(1, 2), (1, 2), (2, 1), (3, 3), (None, 1), (1, None), (9, 1), (1, 9), (3, 1)]
+    links = spark.createDataFrame(pairs, "follower_id long, followee_id long")
+    assert sorted(map(tuple, social.known_follows(people, links, by).collect())) == [(1, 2), (2, 1), (3, 1)]
+    assert social.known_follows(people, links.limit(0), by).count() == 0
